@@ -14,24 +14,23 @@ from pyspark.sql import functions as F
 
 from tidemark import spec
 from tidemark.functions.columns import any_missing, ts_lit
+from tidemark.operators.ranking import global_rank
 
 
 def flatten_features(df: DataFrame, features=spec.FEATURES, map_col: str = "features",
                      keep=("event_id", "entity_id", "event_timestamp", "schema_version")) -> DataFrame:
     """One double column per declared feature from the map (absent key -> null, NaN kept);
     undeclared keys are dropped."""
-    cols = [c for c in keep if c in df.columns]
-    return df.select(*cols, *[F.try_element_at(F.col(map_col), F.lit(f)).cast("double").alias(f)
-                              for f in features])
+    cols = [f"`{c}`" for c in keep if c in df.columns]
+    return df.selectExpr(*cols, *[f"CAST(try_element_at({map_col}, '{f}') AS double) AS `{f}`"
+                                  for f in features])
 
 
 def nest_features(df: DataFrame, features=spec.FEATURES, keep=("event_id",),
                   map_col: str = "features") -> DataFrame:
     """The inverse of flattening: the declared columns as one map (null values kept)."""
-    pairs = []
-    for f in features:
-        pairs += [F.lit(f), F.col(f).cast("double")]
-    return df.select(*[c for c in keep if c in df.columns], F.create_map(*pairs).alias(map_col))
+    pairs = ", ".join(f"'{f}', CAST(`{f}` AS double)" for f in features)
+    return df.selectExpr(*[f"`{c}`" for c in keep if c in df.columns], f"map({pairs}) AS {map_col}")
 
 
 def feature_view_select(df: DataFrame, view: spec.FeatureView, refs) -> DataFrame:
@@ -97,53 +96,48 @@ def point_in_time_join(spine: DataFrame, features: DataFrame, feature_cols, key:
     """
     feature_cols = list(feature_cols)
     micros = int(bucket_seconds) * 1_000_000
-    fstruct = F.struct(F.col("_ts"), F.col("_fid"), *[F.col(c) for c in feature_cols])
+    fstruct = f"named_struct('_ts', _ts, '_fid', _fid, " + ", ".join(f"'{c}', `{c}`" for c in feature_cols) + ")"
     spine_cols = spine.columns
-    spine_struct = F.struct(*[F.col(c) for c in spine_cols])
-
-    f = features.select(F.col(key), F.col(feature_ts).alias("_ts"), F.col(feature_id).alias("_fid"),
-                        *[F.col(c) for c in feature_cols])
-    f = f.where(F.col(key).isNotNull() & F.col("_ts").isNotNull())
-
-    def bucket(c: Column) -> Column:
-        return F.floor(F.unix_micros(c) / F.lit(micros)).cast("long")
-
-    empty_feats = [F.lit(None).cast(features.schema[c].dataType).alias(c) for c in feature_cols]
-    srows = spine.select(F.col(key), F.col(spine_ts).alias("_ts"), F.lit(1).alias("_side"),
-                         spine_struct.alias("_spine"), F.lit(None).cast("string").alias("_fid"),
-                         *empty_feats)
-    frows = f.select(F.col(key), F.col("_ts"), F.lit(0).alias("_side"),
-                     F.lit(None).cast(srows.schema["_spine"].dataType).alias("_spine"),
-                     F.col("_fid"), *feature_cols)
-    both = srows.unionByName(frows).withColumn("_b", bucket(F.col("_ts")))
+    spine_struct = "named_struct(" + ", ".join(f"'{c}', `{c}`" for c in spine_cols) + ")"
+    ftypes = {fld.name: fld.dataType.simpleString() for fld in features.schema.fields}
+    bucket = f"CAST(floor(unix_micros(_ts) / {micros}) AS bigint)"
+
+    srows = spine.selectExpr(f"`{key}`", f"`{spine_ts}` AS _ts", "1 AS _side", f"{spine_struct} AS _spine",
+                             "CAST(NULL AS string) AS _fid",
+                             *[f"CAST(NULL AS {ftypes[c]}) AS `{c}`" for c in feature_cols])
+    stype = srows.schema["_spine"].dataType.simpleString()
+    frows = (features.selectExpr(f"`{key}`", f"`{feature_ts}` AS _ts", "0 AS _side",
+                                 f"CAST(NULL AS {stype}) AS _spine", f"CAST(`{feature_id}` AS string) AS _fid",
+                                 *[f"`{c}`" for c in feature_cols])
+             .where(f"`{key}` IS NOT NULL AND _ts IS NOT NULL"))
+    both = srows.unionByName(frows).withColumn("_b", F.expr(bucket))
 
     w_in = (Window.partitionBy(key, "_b").orderBy("_ts", "_side")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    windowed = both.withColumn("_in", F.max(F.when(F.col("_side") == 0, fstruct)).over(w_in))
+    windowed = both.withColumn("_in", F.max(F.expr(f"CASE WHEN _side = 0 THEN {fstruct} END")).over(w_in))
 
-    in_bucket = windowed.where(F.col("_side") == 1).select(key, "_b", "_ts", "_spine", "_in")
-    per_bucket = (windowed.where(F.col("_side") == 0).groupBy(key, "_b")
-                  .agg(F.max(fstruct).alias("_bmax")))
+    in_bucket = windowed.where("_side = 1").select(key, "_b", "_ts", "_spine", "_in")
+    per_bucket = windowed.where("_side = 0").groupBy(key, "_b").agg(F.max(F.expr(fstruct)).alias("_bmax"))
 
     # Running maximum over the buckets strictly before each spine bucket: one row per
     # (key, bucket), so even a hot key's history is small here.
-    spine_buckets = (in_bucket.select(key, "_b").distinct().withColumn("_kind", F.lit(0))
-                     .withColumn("_bmax", F.lit(None).cast(per_bucket.schema["_bmax"].dataType)))
+    btype = per_bucket.schema["_bmax"].dataType.simpleString()
+    spine_buckets = in_bucket.select(key, "_b").distinct().selectExpr(
+        f"`{key}`", "_b", "0 AS _kind", f"CAST(NULL AS {btype}) AS _bmax")
     chain = spine_buckets.unionByName(per_bucket.withColumn("_kind", F.lit(1)))
     w_carry = (Window.partitionBy(key).orderBy("_b", "_kind")
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     carry = (chain.withColumn("_carry", F.max("_bmax").over(w_carry))
-             .where(F.col("_kind") == 0).select(key, "_b", "_carry"))
+             .where("_kind = 0").select(key, "_b", "_carry"))
 
     out = (in_bucket.join(carry, [key, "_b"], "left")
-           .withColumn("_m", F.greatest(F.col("_in"), F.col("_carry"))))
-    lo = F.col("_ts") - F.make_dt_interval(F.lit(ttl_days))
-    ok = F.col("_m").isNotNull() & (F.col("_m._ts") >= lo)
-    return out.select(
-        *[F.col(f"_spine.{c}").alias(c) for c in spine_cols],
-        F.when(ok, F.col("_m._fid")).alias("feature_event_id"),
-        F.when(ok, F.col("_m._ts")).alias("feature_timestamp"),
-        *[F.when(ok, F.col(f"_m.{c}")).alias(c) for c in feature_cols],
+           .withColumn("_m", F.expr("greatest(_in, _carry)")))
+    ok = f"(_m IS NOT NULL AND _m._ts >= _ts - make_dt_interval({int(ttl_days)}))"
+    return out.selectExpr(
+        *[f"_spine.`{c}` AS `{c}`" for c in spine_cols],
+        f"CASE WHEN {ok} THEN _m._fid END AS feature_event_id",
+        f"CASE WHEN {ok} THEN _m._ts END AS feature_timestamp",
+        *[f"CASE WHEN {ok} THEN _m.`{c}` END AS `{c}`" for c in feature_cols],
     )
 
 
@@ -183,21 +177,6 @@ def equi_depth_windows(times: DataFrame, start, end, rows: int = 25000, ts: str
                         F.col("ts").alias("window_start"), F.col("window_end"))
 
 
-def global_rank(df: DataFrame, order_col: str, slices: int = 64) -> DataFrame:
-    """Add ``_rank`` (1-based ascending rank by ``order_col``, ties in any order) without
-    moving all rows into one partition: range-partition into slices, rank within each
-    slice, and add the cumulative count of the preceding slices."""
-    sliced = df.repartitionByRange(slices, F.col(order_col)).withColumn("_slice", F.spark_partition_id())
-    counts = sliced.groupBy("_slice").agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_slice", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
-    local = Window.partitionBy("_slice").orderBy(F.col(order_col))
-    return (sliced.withColumn("_local", F.row_number().over(local))
-            .join(F.broadcast(offsets), "_slice")
-            .withColumn("_rank", F.col("_local") + F.col("_offset"))
-            .drop("_slice", "_local", "_offset"))
-
-
 def online_lookup(requests: DataFrame, snapshot: DataFrame, features=spec.FEATURES,
                   key: str = "entity_id") -> DataFrame:
     """Latest features per requested entity: ``found`` when the entity is in the snapshot and

@@ -153,7 +153,7 @@ def insert_if_absent(batch: DataFrame, existing_keys: DataFrame, key: list[str],
             .drop("_first", "_present"))
 
 
-def ingest_outcomes(decoded: DataFrame, landed_keys: DataFrame | None = None) -> DataFrame:
+def ingest_outcomes(decoded: DataFrame, landed_keys: DataFrame | None = None, carry=()) -> DataFrame:
     """Outcome of each distinct message: ``dlq`` for a rejected one; for a valid one,
     ``persisted`` when it is the first valid message of its topic with that event id (lowest
     (partition, offset)) and the id is not yet landed, else ``duplicate_skipped``."""
@@ -163,12 +163,12 @@ def ingest_outcomes(decoded: DataFrame, landed_keys: DataFrame | None = None) ->
     marked = insert_if_absent(valid, landed_keys, ["topic", "event_id"],
                               [F.col("kafka_partition"), F.col("kafka_offset")])
     ok = marked.select(
-        *MESSAGE_KEY, "event_id",
+        *MESSAGE_KEY, *carry, "event_id",
         F.when(F.col("inserted"), F.lit(spec.PERSISTED)).otherwise(F.lit(spec.DUPLICATE_SKIPPED)).alias("outcome"),
         F.lit(None).cast("string").alias("reason"),
     )
     bad = decoded.where(F.col("reason").isNotNull()).select(
-        *MESSAGE_KEY, F.lit(None).cast("string").alias("event_id"), F.lit(spec.DLQ).alias("outcome"), "reason")
+        *MESSAGE_KEY, *carry, F.lit(None).cast("string").alias("event_id"), F.lit(spec.DLQ).alias("outcome"), "reason")
     return ok.unionByName(bad)
 
 

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark import spec
-from tidemark.functions.columns import ts_lit
 
 MIN_TIME = "2000-01-01 00:00:00"
 FEATURE_BOUND = 50.0
@@ -19,8 +18,8 @@ DEFAULT_NOW = "2026-04-01 00:00:00"
 VIOLATION = "struct<column:string,check:string>"
 
 
-def _v(cond: Column, column: str, check: str) -> Column:
-    return F.when(cond, F.struct(F.lit(column).alias("column"), F.lit(check).alias("check")))
+def _v(cond: str, column: str, check: str) -> str:
+    return f"CASE WHEN {cond} THEN named_struct('column', '{column}', 'check', '{check}') END"
 
 
 def copies_of(key: str) -> Column:
@@ -34,25 +33,28 @@ def flag_duplicate_keys(df: DataFrame, key: str) -> DataFrame:
             .withColumn("duplicated", F.col("copies") > 1))
 
 
-def _time_rules(col: str, now) -> list[Column]:
-    c = F.col(col)
+def _ts_sql(value) -> str:
+    return f"TIMESTAMP '{str(value).replace('T', ' ')}'"
+
+
+def _time_rules(col: str, now) -> list[str]:
     return [
-        _v(c.isNull(), col, "not_null"),
-        _v(c < F.lit(MIN_TIME).cast("timestamp"), col, "min"),
-        _v(c > ts_lit(now) + F.expr("INTERVAL 1 DAY"), col, "max"),
+        _v(f"{col} IS NULL", col, "not_null"),
+        _v(f"{col} < TIMESTAMP '{MIN_TIME}'", col, "min"),
+        _v(f"{col} > {_ts_sql(now)} + INTERVAL 1 DAY", col, "max"),
     ]
 
 
-def _id_rules() -> list[Column]:
+def _id_rules() -> list[str]:
     return [
-        _v(F.col("event_id").isNull(), "event_id", "not_null"),
-        _v(F.col("_copies") > 1, "event_id", "unique"),
-        _v(F.col("entity_id").isNull(), "entity_id", "not_null"),
+        _v("event_id IS NULL", "event_id", "not_null"),
+        _v("_copies > 1", "event_id", "unique"),
+        _v("entity_id IS NULL", "entity_id", "not_null"),
     ]
 
 
-def _collect(rules: list[Column]) -> Column:
-    return F.array_sort(F.array_compact(F.array(*rules)))
+def _collect(rules: list[str]) -> Column:
+    return F.expr("array_sort(array_compact(array(" + ", ".join(rules) + ")))")
 
 
 def feature_rules(flat: DataFrame, now=DEFAULT_NOW, features=spec.FEATURES,
@@ -62,12 +64,13 @@ def feature_rules(flat: DataFrame, now=DEFAULT_NOW, features=spec.FEATURES,
     Rules: event_id not_null and unique (every copy fails); entity_id not_null; the timestamp
     not_null, min (before 2000-01-01) and max (after now + 1 day); each feature not_null (null,
     absent or NaN) and in_range (outside [-50, 50], both ends valid; NaN fails only not_null).
+    The rule list is one SQL expression, evaluated for every row without stopping early.
     """
     rules = _id_rules() + _time_rules(ts_col, now)
+    b = FEATURE_BOUND
     for f in features:
-        c = F.col(f)
-        rules.append(_v(c.isNull() | F.isnan(c), f, "not_null"))
-        rules.append(_v(~F.isnan(c) & ((c < -FEATURE_BOUND) | (c > FEATURE_BOUND)), f, "in_range"))
+        rules.append(_v(f"({f} IS NULL OR isnan({f}))", f, "not_null"))
+        rules.append(_v(f"(NOT isnan({f}) AND ({f} < -{b} OR {f} > {b}))", f, "in_range"))
     return (flat.withColumn("_copies", copies_of("event_id"))
             .withColumn("violations", _collect(rules))
             .withColumn("valid", F.size("violations") == 0)
@@ -77,10 +80,9 @@ def feature_rules(flat: DataFrame, now=DEFAULT_NOW, features=spec.FEATURES,
 def label_rules(labels: DataFrame, now=DEFAULT_NOW, ts_col: str = "label_timestamp") -> DataFrame:
     """Add ``violations`` and ``valid`` to a label batch: the id and time rules plus target
     not_null and in_set (0 or 1)."""
-    t = F.col("target")
     rules = _id_rules() + _time_rules(ts_col, now) + [
-        _v(t.isNull(), "target", "not_null"),
-        _v(t.isNotNull() & ~t.isin(0, 1), "target", "in_set"),
+        _v("target IS NULL", "target", "not_null"),
+        _v("target IS NOT NULL AND target NOT IN (0, 1)", "target", "in_set"),
     ]
     return (labels.withColumn("_copies", copies_of("event_id"))
             .withColumn("violations", _collect(rules))

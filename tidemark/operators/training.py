@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tidemark import spec
 from tidemark.functions.columns import missing_or_nan, ts_lit
-from tidemark.operators.features import global_rank
+from tidemark.operators.ranking import global_rank
 
 
 class EmptySpineError(ValueError):
