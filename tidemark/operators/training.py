@@ -182,5 +182,71 @@ def stratified_split(df: DataFrame, label: str = "target", seed: int = 42, valid
     return ranked.withColumn("split", split).drop("_h", "_order", "_rank")
 
 
-def now_seconds() -> float:
-    return time.perf_counter()
+# Decision tree -------------------------------------------------------------------------------
+
+def tree_pipeline(features=spec.FEATURES, criterion: str = "gini", max_depth: int = 8, min_leaf: int = 200,
+                  seed: int = 42, max_bins: int = 64, label: str = "target"):
+    """An MLlib pipeline: assemble the features (single precision) and fit a tree.
+
+    For ``gini`` the tree is a regression tree on the 0/1 target: variance is half the Gini
+    impurity for a binary target, so the splits are the same, and each leaf's mean is the
+    class-1 share read as P(class 1). (The classifier would merge sibling leaves that predict
+    the same class and coarsen those probabilities.) ``entropy`` uses the classifier.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import DecisionTreeClassifier
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import DecisionTreeRegressor
+
+    assembler = VectorAssembler(inputCols=list(features), outputCol="_features", handleInvalid="keep")
+    common = dict(featuresCol="_features", labelCol=label, maxDepth=max_depth, minInstancesPerNode=min_leaf,
+                  maxBins=max_bins, seed=seed)
+    if criterion == "gini":
+        tree = DecisionTreeRegressor(impurity="variance", predictionCol="_score", **common)
+    elif criterion == "entropy":
+        tree = DecisionTreeClassifier(impurity="entropy", predictionCol="_class", probabilityCol="_prob",
+                                      rawPredictionCol="_raw", **common)
+    else:
+        raise ValueError(f"unknown criterion {criterion!r}")
+    return Pipeline(stages=[assembler, tree])
+
+
+def fit_tree(train: DataFrame, features=spec.FEATURES, criterion: str = "gini", max_depth: int = 8,
+             min_leaf: int = 200, seed: int = 42, label: str = "target"):
+    """Fit on single-precision features; returns (model, fit seconds)."""
+    rows = train.select(*[F.col(f).cast("float").alias(f) for f in features], F.col(label).cast("double").alias(label))
+    start = time.perf_counter()
+    model = tree_pipeline(features, criterion, max_depth, min_leaf, seed, label=label).fit(rows)
+    return model, time.perf_counter() - start
+
+
+def tree_of(model):
+    return model.stages[-1]
+
+
+def tree_shape(model) -> tuple[int, int]:
+    """(depth, leaves); a fitted binary tree with n nodes has (n + 1) / 2 leaves."""
+    tree = tree_of(model)
+    return int(tree.depth), int((tree.numNodes + 1) // 2)
+
+
+def score_probability(model, df: DataFrame, features=spec.FEATURES) -> DataFrame:
+    """Add ``probability`` = P(class 1): features narrowed to single precision in training
+    order, then the tree's leaf share."""
+    prepared = df.withColumns({f: F.col(f).cast("float") for f in features})
+    out = model.transform(prepared)
+    if "_score" in out.columns:
+        p = F.least(F.greatest(F.col("_score"), F.lit(0.0)), F.lit(1.0))
+        return out.withColumn("probability", p).drop("_features", "_score")
+    from pyspark.ml.functions import vector_to_array
+    return (out.withColumn("probability", vector_to_array("_prob")[1])
+            .drop("_features", "_prob", "_raw", "_class"))
+
+
+def feature_importances(model, features=spec.FEATURES, top: int | None = None):
+    """(feature, importance, rank) rows: impurity decrease per feature normalised to sum to 1,
+    descending, ties by name; ``top`` keeps the first ranks."""
+    values = tree_of(model).featureImportances.toArray().tolist()
+    pairs = sorted(zip(features, values), key=lambda p: (-p[1], p[0]))
+    rows = [(f, float(v), i + 1) for i, (f, v) in enumerate(pairs)]
+    return rows if top is None else rows[:top]
