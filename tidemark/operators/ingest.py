@@ -154,22 +154,30 @@ def insert_if_absent(batch: DataFrame, existing_keys: DataFrame, key: list[str],
 
 
 def ingest_outcomes(decoded: DataFrame, landed_keys: DataFrame | None = None, carry=()) -> DataFrame:
-    """Outcome of each distinct message: ``dlq`` for a rejected one; for a valid one,
-    ``persisted`` when it is the first valid message of its topic with that event id (lowest
-    (partition, offset)) and the id is not yet landed, else ``duplicate_skipped``."""
-    valid = decoded.where(F.col("reason").isNull())
-    if landed_keys is None:
-        landed_keys = valid.sparkSession.createDataFrame([], "topic string, event_id string")
-    marked = insert_if_absent(valid, landed_keys, ["topic", "event_id"],
-                              [F.col("kafka_partition"), F.col("kafka_offset")])
-    ok = marked.select(
-        *MESSAGE_KEY, *carry, "event_id",
-        F.when(F.col("inserted"), F.lit(spec.PERSISTED)).otherwise(F.lit(spec.DUPLICATE_SKIPPED)).alias("outcome"),
-        F.lit(None).cast("string").alias("reason"),
-    )
-    bad = decoded.where(F.col("reason").isNotNull()).select(
-        *MESSAGE_KEY, *carry, F.lit(None).cast("string").alias("event_id"), F.lit(spec.DLQ).alias("outcome"), "reason")
-    return ok.unionByName(bad)
+    """Outcome of each distinct message in one pass: ``dlq`` for a rejected one; for a valid
+    one, ``persisted`` when it is the first valid message of its topic with that event id
+    (lowest (partition, offset)) and the id is not landed yet, else ``duplicate_skipped``.
+
+    Rejected messages are keyed by their own position, so they spread over all tasks
+    instead of gathering under a null event id.
+    """
+    valid = F.col("reason").isNull()
+    key = F.when(valid, F.col("event_id")).otherwise(
+        F.concat(F.lit("\u0000"), F.col("kafka_partition").cast("string"), F.lit(":"),
+                 F.col("kafka_offset").cast("string")))
+    w = Window.partitionBy("topic", "_k").orderBy("kafka_partition", "kafka_offset")
+    ranked = decoded.withColumn("_k", key).withColumn("_first", F.row_number().over(w) == 1)
+    if landed_keys is not None:
+        present = (landed_keys.select("topic", F.col("event_id").alias("_k")).dropDuplicates(["topic", "_k"])
+                   .withColumn("_present", F.lit(True)))
+        ranked = ranked.join(present, ["topic", "_k"], "left")
+    else:
+        ranked = ranked.withColumn("_present", F.lit(None).cast("boolean"))
+    outcome = (F.when(~valid, F.lit(spec.DLQ))
+               .when(F.col("_first") & F.col("_present").isNull(), F.lit(spec.PERSISTED))
+               .otherwise(F.lit(spec.DUPLICATE_SKIPPED)))
+    return ranked.select(*MESSAGE_KEY, *carry, F.when(valid, F.col("event_id")).alias("event_id"),
+                         outcome.alias("outcome"), F.when(~valid, F.col("reason")).alias("reason"))
 
 
 def landing_rows(decoded: DataFrame, topic: str, ingested_at=None) -> DataFrame:
