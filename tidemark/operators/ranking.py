@@ -12,11 +12,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _slices(df: DataFrame, order_cols, slices: int) -> DataFrame:
-    return df.repartitionByRange(slices, *order_cols).withColumn("_slice", F.spark_partition_id())
+def slice_count(df: DataFrame, slices: int | None) -> int:
+    """At least 64 slices, and at least as many as the session's shuffle partitions, so each
+    slice stays a task-sized piece of the data at any scale."""
+    if slices:
+        return slices
+    conf = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
+    return max(64, int(conf) if str(conf).isdigit() else 200)
 
 
-def global_rank(df: DataFrame, order_col: str, slices: int = 64) -> DataFrame:
+def _slices(df: DataFrame, order_cols, slices: int | None) -> DataFrame:
+    return (df.repartitionByRange(slice_count(df, slices), *order_cols)
+            .withColumn("_slice", F.spark_partition_id()))
+
+
+def global_rank(df: DataFrame, order_col: str, slices: int | None = None) -> DataFrame:
     """Add ``_rank``: the 1-based ascending rank by ``order_col`` (ties in any order)."""
     sliced = _slices(df, [F.col(order_col)], slices)
     counts = sliced.groupBy("_slice").agg(F.count(F.lit(1)).alias("_n"))
@@ -29,7 +39,7 @@ def global_rank(df: DataFrame, order_col: str, slices: int = 64) -> DataFrame:
             .drop("_slice", "_local", "_offset"))
 
 
-def running_sums(df: DataFrame, group_cols, order_col: str, value_cols, slices: int = 64) -> DataFrame:
+def running_sums(df: DataFrame, group_cols, order_col: str, value_cols, slices: int | None = None) -> DataFrame:
     """Add ``cum_<v>`` for each value column: the sum over rows of the same group with
     ``order_col`` at or below this row's (rows must be unique per group and order value)."""
     group_cols, value_cols = list(group_cols), list(value_cols)

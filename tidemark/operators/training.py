@@ -42,17 +42,41 @@ def require_rows(df: DataFrame, what: str = "label spine") -> DataFrame:
     return df
 
 
+PROVENANCE_SCHEMA = ("n_rows bigint, n_entities bigint, min_event_timestamp timestamp, max_event_timestamp timestamp, "
+                     "max_entity_id string, positive_fraction double, feature_view string, "
+                     "feature_view_version string, fingerprint string")
+
+
+def _profile_aggs() -> list:
+    return [F.count(F.lit(1)).alias("n_rows"), F.count_distinct("entity_id").alias("n_entities"),
+            F.min("event_timestamp").alias("min_event_timestamp"), F.max("event_timestamp").alias("max_event_timestamp"),
+            F.max("entity_id").alias("max_entity_id"),
+            F.coalesce(F.avg((F.col("target") == 1).cast("double")), F.lit(0.0)).alias("positive_fraction")]
+
+
+def _row_hash(cols) -> F.Column:
+    row_text = F.to_json(F.struct(*[F.col(c) for c in cols]))
+    return F.conv(F.substring(F.md5(row_text), 1, 15), 16, 10).cast("decimal(38,0)")
+
+
+def _digest() -> F.Column:
+    return F.substring(F.sha2(F.concat_ws(":", F.col("n_rows").cast("string"), F.col("_s").cast("string")), 256), 1, 16)
+
+
+def dataset_provenance(df: DataFrame, view: spec.FeatureView = spec.DETECTOR_VIEW,
+                       cols=("entity_id", "event_timestamp", "target")) -> DataFrame:
+    """The profile and the fingerprint of a training set from one aggregate pass."""
+    agg = df.agg(*_profile_aggs(), F.coalesce(F.sum(_row_hash(cols)), F.lit(0).cast("decimal(38,0)")).alias("_s"))
+    return agg.select(*[c.split()[0] for c in PROVENANCE_SCHEMA.split(", ")[:6]],
+                      F.lit(view.name).alias("feature_view"), F.lit(view.version).alias("feature_view_version"),
+                      _digest().alias("fingerprint"))
+
+
 def dataset_profile(df: DataFrame, view: spec.FeatureView = spec.DETECTOR_VIEW) -> DataFrame:
     """One row: rows, distinct entities, time range, largest entity id (code-point order),
     positive fraction (0 when empty), and the feature view it was built from."""
-    return df.agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct("entity_id").alias("n_entities"),
-        F.min("event_timestamp").alias("min_event_timestamp"),
-        F.max("event_timestamp").alias("max_event_timestamp"),
-        F.max("entity_id").alias("max_entity_id"),
-        F.coalesce(F.avg((F.col("target") == 1).cast("double")), F.lit(0.0)).alias("positive_fraction"),
-    ).withColumn("feature_view", F.lit(view.name)).withColumn("feature_view_version", F.lit(view.version))
+    return (df.agg(*_profile_aggs()).withColumn("feature_view", F.lit(view.name))
+            .withColumn("feature_view_version", F.lit(view.version)))
 
 
 def dataset_fingerprint(df: DataFrame, cols=("entity_id", "event_timestamp", "target")) -> DataFrame:
@@ -62,11 +86,9 @@ def dataset_fingerprint(df: DataFrame, cols=("entity_id", "event_timestamp", "ta
     as ``decimal(38,0)``, so the order and partitioning of rows do not matter, and the count
     and sum are digested with SHA-256.
     """
-    row_text = F.to_json(F.struct(*[F.col(c) for c in cols]))
-    h = F.conv(F.substring(F.md5(row_text), 1, 15), 16, 10).cast("decimal(38,0)")
-    agg = df.agg(F.count(F.lit(1)).alias("n_rows"), F.coalesce(F.sum(h), F.lit(0).cast("decimal(38,0)")).alias("_s"))
-    digest = F.sha2(F.concat_ws(":", F.col("n_rows").cast("string"), F.col("_s").cast("string")), 256)
-    return agg.select(F.substring(digest, 1, 16).alias("fingerprint"), "n_rows")
+    agg = df.agg(F.count(F.lit(1)).alias("n_rows"),
+                 F.coalesce(F.sum(_row_hash(cols)), F.lit(0).cast("decimal(38,0)")).alias("_s"))
+    return agg.select(_digest().alias("fingerprint"), "n_rows")
 
 
 def training_set_checks(df: DataFrame, features=spec.FEATURES, min_rows: int = 1000,

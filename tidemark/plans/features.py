@@ -116,10 +116,13 @@ def training_frame_with_provenance(spark: SparkSession, tables_dir: str, as_of=T
     folder = work_dir(spark, "training_frame")
     build_training_frame(spark, tables_dir, as_of, max_rows).write.mode("overwrite").parquet(f"{folder}/frame")
     frame = spark.read.parquet(f"{folder}/frame")
-    profile, fingerprint = to.dataset_profile(frame), to.dataset_fingerprint(frame)
-    (profile.withColumn("fingerprint", fingerprint.select("fingerprint").scalar())
-     .write.mode("overwrite").json(f"{folder}/provenance"))
-    return frame, profile, fingerprint
+    micros = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+    (to.dataset_provenance(frame).write.mode("overwrite").option("timestampFormat", micros)
+     .json(f"{folder}/provenance"))
+    provenance = (spark.read.schema(to.PROVENANCE_SCHEMA).option("timestampFormat", micros)
+                  .json(f"{folder}/provenance"))
+    profile = provenance.drop("fingerprint")
+    return frame, profile, provenance.select("fingerprint", "n_rows")
 
 
 def training_frame(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -81,27 +81,33 @@ def materialize_incremental_job(spark: SparkSession, tables_dir: str, before="20
 
 
 def online_backfill(spark: SparkSession, rows: DataFrame, windows: DataFrame, state_root: str,
-                    stop_after: int | None = None) -> DataFrame:
-    """Fold ``rows`` into the snapshot one window at a time, recording progress after each.
-
-    Each window reads only its own rows (event time in the closed window), so memory is
-    bounded per window. A rerun with the same ``state_root`` resumes after the last recorded
-    window; rows on a shared boundary are folded twice, which changes nothing.
+                    stop_after: int | None = None, windows_per_job: int = 1) -> DataFrame:
+    """Fold ``rows`` into the snapshot window by window, recording progress after each.
+
+    Each job reads only the rows of its windows (event time in the closed windows), so memory
+    is bounded by the window size; ``windows_per_job`` folds several consecutive windows in
+    one job (the fold is an associative newest-wins aggregate, so the result is the same) and
+    records their progress together once the job has succeeded. A rerun with the same
+    ``state_root`` resumes after the last recorded window; rows on a shared boundary are
+    folded twice, which changes nothing.
     """
     lake = Lake(spark, state_root)
     progress = lake.read_or_empty("control/backfill_progress", PROGRESS_SCHEMA)
     done = progress.agg(F.max("window_no")).collect()[0][0] or 0
+    # The window list is small metadata: one row per window of many rows.
     plan = windows.where(F.col("window_no") > done).orderBy("window_no").collect()
-    for i, w in enumerate(plan):
-        if stop_after is not None and i >= stop_after:
-            break
-        part = rows.where((F.col("event_timestamp") >= F.lit(w["window_start"])) &
-                          (F.col("event_timestamp") <= F.lit(w["window_end"])))
+    if stop_after is not None:
+        plan = plan[:stop_after]
+    for i in range(0, len(plan), max(1, windows_per_job)):
+        group = plan[i:i + max(1, windows_per_job)]
+        lo, hi = group[0]["window_start"], group[-1]["window_end"]
+        part = rows.where((F.col("event_timestamp") >= F.lit(lo)) & (F.col("event_timestamp") <= F.lit(hi)))
         folded, status = materialize_incremental(lake.snapshot(SNAPSHOT_SCHEMA), part)
-        path = lake.publish_snapshot(folded, f"window-{w['window_no']}") if status != NOTHING else ""
-        lake.append(spark.createDataFrame([(w["window_no"], w["window_start"], w["window_end"], path,
-                                            dt.datetime.now(dt.timezone.utc))], PROGRESS_SCHEMA),
-                    "control/backfill_progress")
+        path = lake.publish_snapshot(folded, f"windows-{group[0]['window_no']}-{group[-1]['window_no']}") \
+            if status != NOTHING else ""
+        now = dt.datetime.now(dt.timezone.utc)
+        lake.append(spark.createDataFrame([(w["window_no"], w["window_start"], w["window_end"], path, now)
+                                           for w in group], PROGRESS_SCHEMA), "control/backfill_progress")
     return lake.snapshot(SNAPSHOT_SCHEMA)
 
 
