@@ -45,7 +45,7 @@ def feature_columns(features=spec.FEATURES, type_: str | None = None) -> list[Co
 
 def plan_size_bytes(df: DataFrame) -> int:
     """The optimizer's size estimate of a plan (no job runs)."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def broadcast_if_small(df: DataFrame, max_bytes: int = 64 << 20) -> DataFrame:

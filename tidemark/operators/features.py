@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark import spec
-from tidemark.functions.columns import any_missing, ts_lit
+from tidemark.functions.columns import any_missing, broadcast_if_small, ts_lit
 from tidemark.operators.ranking import global_rank
 
 
@@ -183,7 +183,8 @@ def online_lookup(requests: DataFrame, snapshot: DataFrame, features=spec.FEATUR
     none of its features is null or NaN; feature values only when found."""
     snap = snapshot.select(F.col(key).alias("_k"), *[F.col(f) for f in features]) \
         .withColumn("_found", ~any_missing(features))
-    joined = requests.join(snap, requests[key] == snap["_k"], "left")
+    # The snapshot is broadcast only when the optimizer's estimate proves it small.
+    joined = requests.join(broadcast_if_small(snap), requests[key] == snap["_k"], "left")
     found = F.coalesce(F.col("_found"), F.lit(False))
     return joined.select(*[requests[c] for c in requests.columns], found.alias("found"),
                          *[F.when(found, F.col(f)).alias(f) for f in features])
