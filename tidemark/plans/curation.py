@@ -286,12 +286,17 @@ def curation_retry_after_failure(spark: SparkSession, tables_dir: str, run_id: s
 
     def outcome(lake_root: str):
         lake = Lake(spark, lake_root)
-        recs = sorted(tuple(r) for r in run_records(lake_root, spark, run_id).collect())
         curated = (lake.read_or_empty("curated/features", CURATED_FEATURES_SCHEMA).count(),
                    lake.read_or_empty("curated/labels", CURATED_LABELS_SCHEMA).count())
         ledger = current_ledger(spark, lake_root).where(F.col("run_id") == run_id).collect()[0]
         marks = sorted(lake.watermark_values().items())
-        return recs, curated, (ledger["status"], ledger["error_message"]), marks
+        return curated, (ledger["status"], ledger["error_message"]), marks
+
+    def same_records(root: str, other: str) -> bool:
+        """Exact multiset equality of two lakes' records of the run, compared on the cluster."""
+        a, b = run_records(root, spark, run_id), run_records(other, spark, run_id)
+        tagged = a.withColumn("_n", F.lit(1)).unionByName(b.withColumn("_n", F.lit(-1)))
+        return tagged.groupBy(*a.columns).agg(F.sum("_n").alias("_n")).where("_n != 0").isEmpty()
 
     clean_root = work_dir(spark, "curation_clean")
     curation_run(spark, fl, ll, clean_root, run_id, hi, now, stored_watermarks=wm)
@@ -305,7 +310,7 @@ def curation_retry_after_failure(spark: SparkSession, tables_dir: str, run_id: s
             pass
         curation_run(spark, fl, ll, root, run_id, hi, now)
         got = outcome(root)
-        if got != clean:
+        if got != clean or not same_records(root, clean_root):
             raise AssertionError(f"retry after the {step} write differs from a clean run")
     return run_records(clean_root, spark, run_id).select(
         "entity_id", "feature_event_id", "label_event_id", "target", "source_run_id")
