@@ -95,6 +95,16 @@ def test_equi_depth_windows(spark):
     assert _windows(spark, [5], 6, 5, 1) == []
 
 
+def test_equi_depth_windows_with_a_hot_timestamp(spark):
+    # A third of the rows share minute 20; cuts equal a brute-force sort of every row.
+    minutes = [m % 60 for m in range(0, 900, 7)] + [20] * 65 + [59, 59, 0]
+    n = 9
+    ordered = sorted(m for m in minutes if 0 <= m <= 59)
+    cuts = sorted({ordered[k - 1] for k in range(n, len(ordered) + 1, n)} - {0, 59})
+    bounds = [0, *cuts, 59]
+    assert _windows(spark, minutes, 0, 59, n) == list(zip(bounds, bounds[1:]))
+
+
 def test_online_lookup_needs_every_feature(spark):
     snap = spark.createDataFrame([("a", 1.0, 2.0), ("b", None, 1.0), ("c", float("nan"), 1.0)],
                                  "entity_id string, x double, y double")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemark import spec
 from tidemark.functions.columns import any_missing, broadcast_if_small, ts_lit
-from tidemark.operators.ranking import global_rank
+from tidemark.operators.ranking import running_sums
 
 
 def flatten_features(df: DataFrame, features=spec.FEATURES, map_col: str = "features",
@@ -156,16 +156,18 @@ def equi_depth_windows(times: DataFrame, start, end, rows: int = 25000, ts: str
     range. Cuts on or outside the ends and repeated cuts are dropped, and zero-width windows
     too; windows are consecutive pairs of [start, cuts..., end], so they share boundaries.
 
-    The global rank is computed without a single-partition window: rows are counted per range
-    slice, slice offsets are summed over the few slices, and each row adds its local rank.
+    Rows are first counted per distinct timestamp (combined map-side, so a timestamp shared by
+    a large share of the rows is one row), then running counts over range slices give each
+    timestamp its rank range (cum - n, cum]; it is a cut when a multiple of ``rows`` falls in it.
     """
     start_c, end_c = ts_lit(start), ts_lit(end)
     spark = times.sparkSession
     inside = times.select(F.col(ts).alias("ts")).where((F.col("ts") >= start_c) & (F.col("ts") <= end_c))
-    ranked = global_rank(inside, "ts")
-    cuts = (ranked.where(F.col("_rank") % rows == 0)
+    per_ts = inside.groupBy("ts").agg(F.count(F.lit(1)).alias("n"))
+    ranked = running_sums(per_ts, [], "ts", ["n"])
+    cuts = (ranked.where(F.floor(F.col("cum_n") / rows) > F.floor((F.col("cum_n") - F.col("n")) / rows))
             .where((F.col("ts") > start_c) & (F.col("ts") < end_c))
-            .select("ts").distinct())
+            .select("ts"))
     bounds = (cuts.unionByName(spark.range(1).select(start_c.alias("ts")))
               .unionByName(spark.range(1).select(end_c.alias("ts"))).distinct())
     # The bounds are few (rows in range / N + 2), so one ordered window over them is cheap.
