@@ -50,6 +50,22 @@ def test_split_is_disjoint_and_exhaustive_for_other_shares(spark, frame_a):
         to.split_sizes(10, 0.6, 0.5)
 
 
+def test_split_with_a_hot_group_of_copies(spark, frame_a):
+    # A third of the rows are copies of one row; the split keeps exact sizes, and the rows
+    # with their splits do not depend on how the input is partitioned.
+    copy = frame_a.limit(1)
+    copies = copy.withColumn("_i", F.explode(F.sequence(F.lit(1), F.lit(200)))).drop("_i")
+    df = frame_a.unionByName(copies)
+    n = df.count()
+    s = to.stratified_split(df, seed=42)
+    sizes = {r["split"]: r["count"] for r in s.groupBy("split").count().collect()}
+    n_test, n_val = to.split_sizes(n, 0.15, 0.15)
+    assert sizes["test"] == n_test and sizes["validation"] == n_val and sum(sizes.values()) == n
+    moved = to.stratified_split(df.repartition(5, F.rand(1)), seed=42)
+    rows = lambda d: sorted(map(tuple, d.select("entity_id", "target", "split").collect()))
+    assert rows(s) == rows(moved)
+
+
 def test_fingerprint_ignores_order_and_sees_changes(spark, frame_a):
     fp = to.dataset_fingerprint(frame_a).collect()[0]
     shuffled = to.dataset_fingerprint(frame_a.repartition(7).orderBy(F.rand(3))).collect()[0]

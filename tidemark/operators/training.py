@@ -179,9 +179,14 @@ def stratified_split(df: DataFrame, label: str = "target", seed: int = 42, valid
     q_val = _quotas(rest, n_val)
 
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in key_cols], F.col(label))
+    # A hash of the whole row orders rows that share a key; only exact copies are left tied,
+    # and a row id spreads those over range slices (copies are interchangeable, so the
+    # resulting rows and splits do not depend on which copy gets which rank).
+    whole = F.xxhash64(*[F.col(c) for c, t in df.dtypes if not t.startswith("map")])
     keyed = df.withColumn("_h", h).withColumn(
         "_order", F.struct(F.col(label).isNull().alias("_lnull"), F.col(label), F.col("_h"),
-                           *[F.col(c) for c in key_cols]))
+                           *[F.col(c) for c in key_cols], whole.alias("_whole"),
+                           F.monotonically_increasing_id().alias("_copy")))
     ranked = global_rank(keyed, "_order")
     # Offset of each class in the global order (classes are few).
     ordered = sorted(counts, key=lambda k: (k is None, k if k is not None else 0))
