@@ -81,3 +81,14 @@ def test_flag_duplicate_keys_marks_all_copies_and_ignores_nulls(spark):
                                        "entity_id").collect()}
     assert out == {"a": (2, True), "b": (2, True), "c": (1, False), "d": (0, False), "e": (0, False),
                    "f": (1, False)}
+
+
+def test_copies_with_a_hot_key_keep_every_row(spark):
+    # One key holds a third of the rows; every row is kept, with its key's count.
+    rows = [(f"h{i}", "hot") for i in range(60)] + [(f"u{i}", f"k{i}") for i in range(117)] + [("n1", None), ("n2", None), ("n3", None)]
+    df = spark.createDataFrame(rows, "event_id string, entity_id string").repartition(6)
+    out = quality.with_copies(df, "entity_id", "copies")
+    assert out.columns == ["event_id", "entity_id", "copies"] and out.count() == len(rows)
+    counts = {r["event_id"]: r["copies"] for r in out.collect()}
+    assert all(counts[f"h{i}"] == 60 for i in range(60)) and all(counts[f"u{i}"] == 1 for i in range(117))
+    assert counts["n1"] == counts["n2"] == counts["n3"] == 0

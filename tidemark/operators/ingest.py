@@ -159,14 +159,20 @@ def ingest_outcomes(decoded: DataFrame, landed_keys: DataFrame | None = None, ca
     (lowest (partition, offset)) and the id is not landed yet, else ``duplicate_skipped``.
 
     Rejected messages are keyed by their own position, so they spread over all tasks
-    instead of gathering under a null event id.
+    instead of gathering under a null event id. The first position per key is a ``min``
+    aggregate (combined map-side) joined back, so an event id sent in a large share of the
+    messages is one row before the shuffle, and its messages are never sorted in one task.
     """
     valid = F.col("reason").isNull()
     key = F.when(valid, F.col("event_id")).otherwise(
         F.concat(F.lit("\u0000"), F.col("kafka_partition").cast("string"), F.lit(":"),
                  F.col("kafka_offset").cast("string")))
-    w = Window.partitionBy("topic", "_k").orderBy("kafka_partition", "kafka_offset")
-    ranked = decoded.withColumn("_k", key).withColumn("_first", F.row_number().over(w) == 1)
+    position = F.struct(F.col("kafka_partition"), F.col("kafka_offset"))
+    keyed = decoded.withColumn("_k", key)
+    firsts = keyed.groupBy(F.col("topic").alias("_ft"), F.col("_k").alias("_fk")).agg(F.min(position).alias("_fp"))
+    ranked = (keyed.join(firsts, (F.col("topic") == F.col("_ft")) & (F.col("_k") == F.col("_fk")), "left")
+              .withColumn("_first", position == F.col("_fp"))
+              .drop("_ft", "_fk", "_fp"))
     if landed_keys is not None:
         present = (landed_keys.select("topic", F.col("event_id").alias("_k")).dropDuplicates(["topic", "_k"])
                    .withColumn("_present", F.lit(True)))

@@ -6,7 +6,7 @@ list of (column, check) pairs it fails. Row failures never raise; an empty batch
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark import spec
@@ -22,15 +22,22 @@ def _v(cond: str, column: str, check: str) -> str:
     return f"CASE WHEN {cond} THEN named_struct('column', '{column}', 'check', '{check}') END"
 
 
-def copies_of(key: str) -> Column:
-    """Rows sharing this row's key in the batch (a null key counts as no key)."""
-    return F.when(F.col(key).isNotNull(), F.count(F.col(key)).over(Window.partitionBy(key))).otherwise(0)
+def with_copies(df: DataFrame, key: str, name: str) -> DataFrame:
+    """Add ``name``: the rows sharing this row's key in the batch (0 for a null key).
+
+    The counts are an aggregate, combined map-side, joined back on the key; a key held by a
+    large share of the rows is one count row, and adaptive execution can split its rows on the
+    batch side of the join (a window partitioned by the key would sort them all in one task).
+    """
+    counts = (df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_copy_key"))
+              .agg(F.count(F.lit(1)).alias(name)))
+    joined = df.join(counts, F.col(key) == F.col("_copy_key"), "left")
+    return joined.select(*[F.col(c) for c in df.columns], F.coalesce(F.col(name), F.lit(0)).alias(name))
 
 
 def flag_duplicate_keys(df: DataFrame, key: str) -> DataFrame:
     """Mark every copy of a key that repeats within the batch, not all but the first."""
-    return (df.withColumn("copies", copies_of(key))
-            .withColumn("duplicated", F.col("copies") > 1))
+    return with_copies(df, key, "copies").withColumn("duplicated", F.col("copies") > 1)
 
 
 def _ts_sql(value) -> str:
@@ -71,7 +78,7 @@ def feature_rules(flat: DataFrame, now=DEFAULT_NOW, features=spec.FEATURES,
     for f in features:
         rules.append(_v(f"({f} IS NULL OR isnan({f}))", f, "not_null"))
         rules.append(_v(f"(NOT isnan({f}) AND ({f} < -{b} OR {f} > {b}))", f, "in_range"))
-    return (flat.withColumn("_copies", copies_of("event_id"))
+    return (with_copies(flat, "event_id", "_copies")
             .withColumn("violations", _collect(rules))
             .withColumn("valid", F.size("violations") == 0)
             .drop("_copies"))
@@ -84,7 +91,7 @@ def label_rules(labels: DataFrame, now=DEFAULT_NOW, ts_col: str = "label_timesta
         _v("target IS NULL", "target", "not_null"),
         _v("target IS NOT NULL AND target NOT IN (0, 1)", "target", "in_set"),
     ]
-    return (labels.withColumn("_copies", copies_of("event_id"))
+    return (with_copies(labels, "event_id", "_copies")
             .withColumn("violations", _collect(rules))
             .withColumn("valid", F.size("violations") == 0)
             .drop("_copies"))
