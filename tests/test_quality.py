@@ -26,22 +26,21 @@ def summary(checked):
     return quality.validation_summary(checked).collect()[0]
 
 
-def test_all_clean_rows_are_valid(spark):
-    s = summary(quality.feature_rules(flat_rows(spark, [(f"e{i}", {}) for i in range(5)])))
-    assert (s["total_rows"], s["valid_rows"], s["invalid_fraction"]) == (5, 5, 0.0)
-
-
-def test_out_of_range_value_fails_only_that_row(spark):
-    checked = quality.feature_rules(flat_rows(spark, [("e1", {}), ("e2", {}), ("e3", {}), ("e4", {"lepton_pt": 999.0})]))
+def test_summary_counts_rows_and_failures_counts_rules(spark):
+    # Of seven rows three fail: one breaks two rules, and two share an id.
+    checked = quality.feature_rules(flat_rows(spark, [
+        ("a", {}), ("b", {"jet3_phi": -50.5, "m_wwbb": None}), ("c", {}), ("d", {}), ("twin", {"m_lv": 3.0}), ("twin", {}), ("f", {})]))
     s = summary(checked)
-    assert (s["valid_rows"], s["invalid_rows"]) == (3, 1)
+    assert (s["total_rows"], s["valid_rows"], s["invalid_rows"]) == (7, 4, 3)
     fails = {(r["column"], r["check"]): r["failure_count"] for r in quality.validation_failures(checked).collect()}
-    assert fails == {("lepton_pt", "in_range"): 1}
+    assert fails.pop(("jet3_phi", "in_range")) == 1 and fails.pop(("m_wwbb", "not_null")) == 1
+    assert list(fails.values()) == [2] and next(iter(fails))[0] == "event_id"
 
 
-def test_every_copy_of_a_duplicate_id_fails(spark):
-    s = summary(quality.feature_rules(flat_rows(spark, [("e1", {}), ("e1", {}), ("e2", {})])))
-    assert (s["valid_rows"], s["invalid_rows"]) == (1, 2)
+def test_quarantine_parts_the_rows(spark):
+    checked = quality.feature_rules(flat_rows(spark, [("ok", {}), ("late", {"ts": dt.datetime(2031, 1, 1)})]))
+    good, bad = quality.quarantine(checked)
+    assert [r["event_id"] for r in good.collect()] == ["ok"] and [r["event_id"] for r in bad.collect()] == ["late"]
 
 
 def test_bounds_are_inclusive_and_nan_fails_not_null_only(spark):
@@ -56,15 +55,11 @@ def test_bounds_are_inclusive_and_nan_fails_not_null_only(spark):
     assert got["e7"] == [("entity_id", "not_null")]
 
 
-def test_label_rules(spark):
-    rows = [("l1", "ent-1", 1, TS, "1.0.0"), ("l2", "ent-2", 0, TS, "1.0.0"), ("l3", "ent-3", 7, TS, "1.0.0")]
-    s = summary(quality.label_rules(spark.createDataFrame(rows, LABELS)))
-    assert (s["total_rows"], s["valid_rows"]) == (3, 2)
-
-
-def test_empty_batch_is_valid(spark):
-    s = summary(quality.feature_rules(spark.createDataFrame([], FLAT)))
-    assert (s["total_rows"], s["invalid_fraction"]) == (0, 0.0)
+def test_label_rules_name_the_broken_rule(spark):
+    rows = [("x", "ent-8", 0, TS, "1.0.0"), ("y", "ent-9", -1, TS, "1.0.0"), ("z", None, 1, TS, "1.0.0"),
+            ("w", "ent-9", 1, dt.datetime(1999, 1, 1), "1.0.0")]
+    got = {r["event_id"]: [v[0] for v in r["violations"]] for r in quality.label_rules(spark.createDataFrame(rows, LABELS)).collect()}
+    assert got == {"x": [], "y": ["target"], "z": ["entity_id"], "w": ["label_timestamp"]}
 
 
 def test_gate_passes_at_exactly_the_limit(spark):

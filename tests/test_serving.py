@@ -3,8 +3,6 @@
 import datetime as dt
 import tempfile
 
-import pytest
-
 from tidemark.operators import features as fo
 from tidemark.plans import serving
 
@@ -29,23 +27,16 @@ def _windows(spark):
                                  "window_no int, window_start timestamp, window_end timestamp")
 
 
-@pytest.mark.parametrize("per_job", [1, 3, 10])
-def test_backfill_resumes_to_the_one_pass_snapshot(spark, per_job):
+def test_backfill_resumes_to_the_one_pass_snapshot(spark):
     rows, windows = _rows(spark), _windows(spark)
     root = tempfile.mkdtemp(prefix="backfill-")
-    first = serving.online_backfill(spark, rows, windows, root, stop_after=1, windows_per_job=per_job)
+    first = serving.online_backfill(spark, rows, windows, root, stop_after=1)
     assert first.where("entity_id = 'hot'").collect()[0]["event_id"] == "e010"
-    done = serving.online_backfill(spark, rows, windows, root, windows_per_job=per_job)
+    done = serving.online_backfill(spark, rows, windows, root)
     want = fo.latest_per_key(rows)
     key = lambda r: (r["entity_id"], r["event_id"], r["event_timestamp"], r["features"]["x"])
     assert sorted(map(key, done.collect())) == sorted(map(key, want.collect()))
     progress = spark.read.parquet(f"{root}/control/backfill_progress")
     assert sorted(r[0] for r in progress.select("window_no").collect()) == [1, 2, 3, 4]
-    again = serving.online_backfill(spark, rows, windows, root, windows_per_job=per_job)
+    again = serving.online_backfill(spark, rows, windows, root)
     assert sorted(map(key, again.collect())) == sorted(map(key, want.collect()))
-
-
-def test_windows_per_job_grows_with_the_cluster(spark):
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    assert serving.backfill_windows_per_job(spark, 25000) == max(1, tasks * 1_000_000 // 25000)
-    assert serving.backfill_windows_per_job(spark, 10**12) == 1

@@ -10,79 +10,78 @@ from tidemark import spec
 from tidemark.operators import evaluation as ev
 from tidemark.operators import training as to
 
-BASE = dt.datetime(2026, 2, 1)
-
-
-def frame(spark, n, rule, seed=0):
-    """A made-up training frame: standard-normal features one second apart, target by ``rule``."""
-    rng = random.Random(seed)
-    rows = []
-    for i in range(n):
-        x = {f: rng.gauss(0, 1) for f in spec.FEATURES}
-        rows.append((f"ent-{i:05d}", BASE + dt.timedelta(seconds=i), int(rule(x)), *[x[f] for f in spec.FEATURES]))
-    schema = "entity_id string, event_timestamp timestamp, target int, " + ", ".join(f"{f} double" for f in spec.FEATURES)
-    return spark.createDataFrame(rows, schema)
-
-
-@pytest.fixture(scope="module")
-def frame_a(spark):
-    return frame(spark, 400, lambda x: x["lepton_pt"] > 0)
-
-
-def test_split_sizes_shares_and_stability(spark, frame_a):
-    s = to.stratified_split(frame_a, seed=42).cache()
-    sizes = {r["split"]: r["count"] for r in s.groupBy("split").count().collect()}
-    assert sizes["test"] == 60 and abs(sizes["validation"] - 60) <= 1 and sum(sizes.values()) == 400
-    share = frame_a.agg(F.avg("target")).collect()[0][0]
-    for part in ("test", "validation"):
-        assert abs(s.where(F.col("split") == part).agg(F.avg("target")).collect()[0][0] - share) < 0.05
-    again = to.stratified_split(frame_a, seed=42)
-    other = to.stratified_split(frame_a, seed=7)
-    key = ["entity_id", "split"]
-    assert sorted(map(tuple, s.select(*key).collect())) == sorted(map(tuple, again.select(*key).collect()))
-    assert sorted(map(tuple, s.select(*key).collect())) != sorted(map(tuple, other.select(*key).collect()))
-
-
-def test_split_is_disjoint_and_exhaustive_for_other_shares(spark, frame_a):
-    s = to.stratified_split(frame_a, validation=0.2, test=0.1)
-    assert s.count() == 400 and s.select("entity_id").distinct().count() == 400
+DAY = "TIMESTAMP '2026-02-09 06:00:00'"
+
+
+def frame(spark, n, target):
+    """A made-up training frame: features spread evenly over -1 to 1 by a hash, one row a minute, and a
+    target given as SQL over them."""
+    features = [F.expr(f"pmod(xxhash64(id, '{f}'), 2001) / 1000.0 - 1.0").cast("double").alias(f) for f in spec.FEATURES]
+    return (spark.range(n).select("id", F.format_string("ent-%06d", "id").alias("entity_id"),
+                                  F.expr(f"{DAY} + make_dt_interval(0, 0, id)").alias("event_timestamp"), *features)
+            .withColumn("target", F.expr(target).cast("int")).select("entity_id", "event_timestamp", "target", *spec.FEATURES))
+
+
+def test_split_takes_its_share_of_each_class(spark):
+    # 1 in 5 of 230 rows is positive: 46. A tenth for the test split is 23 rows, of which 4.6 should be
+    # positive; a fifth for validation is ceil(0.2 / 0.9 * 207) = 46 rows, of which 9.2 should be.
+    rows = frame(spark, 230, "id % 5 = 2")
+    parts = to.stratified_split(rows, seed=11, validation=0.2, test=0.1)
+    got = {r["split"]: (r["n"], r["positive"]) for r in
+           parts.groupBy("split").agg(F.count("*").alias("n"), F.sum("target").alias("positive")).collect()}
+    assert got["test"] == (23, 5) and got["validation"][0] == 46 and got["validation"][1] in (9, 10)
+    assert got["train"][0] == 161 and parts.select("entity_id").distinct().count() == 230
+
+
+def test_split_depends_on_the_seed_alone(spark):
+    rows = frame(spark, 90, "id % 2")
+    chosen = lambda df, seed: {r[0] for r in to.stratified_split(df, seed=seed).where("split = 'test'").select("entity_id").collect()}
+    assert chosen(rows, 3) == chosen(rows.repartition(5, "m_bb"), 3) != chosen(rows, 4)
     with pytest.raises(ValueError):
-        to.split_sizes(10, 0.6, 0.5)
-
-
-def test_split_with_a_hot_group_of_copies(spark, frame_a):
-    # A third of the rows are copies of one row; the split keeps exact sizes, and the rows
-    # with their splits do not depend on how the input is partitioned.
-    copy = frame_a.limit(1)
-    copies = copy.withColumn("_i", F.explode(F.sequence(F.lit(1), F.lit(200)))).drop("_i")
-    df = frame_a.unionByName(copies)
-    n = df.count()
-    s = to.stratified_split(df, seed=42)
-    sizes = {r["split"]: r["count"] for r in s.groupBy("split").count().collect()}
-    n_test, n_val = to.split_sizes(n, 0.15, 0.15)
-    assert sizes["test"] == n_test and sizes["validation"] == n_val and sum(sizes.values()) == n
-    moved = to.stratified_split(df.repartition(5, F.rand(1)), seed=42)
-    rows = lambda d: sorted(map(tuple, d.select("entity_id", "target", "split").collect()))
-    assert rows(s) == rows(moved)
-
-
-def test_fingerprint_ignores_order_and_sees_changes(spark, frame_a):
-    fp = to.dataset_fingerprint(frame_a).collect()[0]
-    shuffled = to.dataset_fingerprint(frame_a.repartition(7).orderBy(F.rand(3))).collect()[0]
-    flipped = frame_a.withColumn("target", F.when(F.col("entity_id") == "ent-00003", 1 - F.col("target"))
-                                 .otherwise(F.col("target")))
-    assert fp["fingerprint"] == shuffled["fingerprint"] and len(fp["fingerprint"]) == 16 and fp["n_rows"] == 400
-    assert to.dataset_fingerprint(flipped).collect()[0]["fingerprint"] != fp["fingerprint"]
-    assert to.dataset_fingerprint(frame_a.limit(399)).collect()[0]["fingerprint"] != fp["fingerprint"]
-
-
-def test_perfect_predictions(spark):
-    df = spark.createDataFrame([(t, float(t)) for t in (0, 1, 1, 0, 1)], "target int, probability double") \
-        .withColumn("model_version", F.lit("1")).withColumn("split", F.lit("test"))
-    m = ev.metric_table(df).collect()[0]
-    cm = ev.confusion_matrix(df).collect()[0]
-    assert (cm["tn"], cm["fp"], cm["fn"], cm["tp"]) == (2, 0, 0, 3)
-    assert m["accuracy"] == 1.0 and m["f1"] == 1.0 and m["roc_auc"] == 1.0
+        to.split_sizes(12, 0.7, 0.3)
+
+
+def test_split_with_a_hot_group_of_copies(spark):
+    # Two fifths of the rows are copies of one row; sizes stay exact.
+    rows = frame(spark, 300, "id % 3 = 0")
+    rows = rows.unionByName(rows.limit(1).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(200)))).drop("copy"))
+    sizes = {r["split"]: r["count"] for r in to.stratified_split(rows, seed=5).groupBy("split").count().collect()}
+    assert (sizes["test"], sizes["validation"], sizes["train"]) == (75, 75, 350)
+
+
+def test_fingerprint_sees_each_change(spark):
+    rows = [("a", dt.datetime(2026, 2, 9, 1, 2, 3, 400_001), 1), ("b", dt.datetime(2026, 2, 9), 0), ("b", dt.datetime(2026, 2, 9), 0)]
+    digest = lambda data: to.dataset_fingerprint(spark.createDataFrame(
+        data, "entity_id string, event_timestamp timestamp, target int")).first()["fingerprint"]
+    known = digest(rows)
+    assert digest(rows[::-1]) == known
+    a_microsecond_later = ("a", dt.datetime(2026, 2, 9, 1, 2, 3, 400_002), 1)
+    for changed in ([a_microsecond_later, *rows[1:]], rows[:2], [*rows, rows[1]], [("a", rows[0][1], None), *rows[1:]]):
+        assert digest(changed) != known
+
+
+def test_metrics_worked_out_by_hand(spark):
+    # 3 of 4 positives and 1 of 2 negatives are called right; 7 of 8 pairs are ordered right.
+    scored = spark.createDataFrame([(1, 0.9), (1, 0.8), (1, 0.7), (1, 0.2), (0, 0.6), (0, 0.1)], "target int, probability double") \
+        .withColumn("model_version", F.lit("3")).withColumn("split", F.lit("validation"))
+    cells = ev.confusion_matrix(scored).first()
+    assert (cells["tp"], cells["fn"], cells["tn"], cells["fp"]) == (3, 1, 1, 1)
+    metrics = ev.metric_table(scored).first()
+    assert (metrics["accuracy"], metrics["f1"]) == (pytest.approx(4 / 6), pytest.approx(0.75))
+    assert metrics["roc_auc"] == pytest.approx(7 / 8)
+
+
+def test_area_and_split_are_exact_for_many_rows(spark):
+    # Every score occurs once, and positives are the odd ones: of n/2 positives, the k-th beats k negatives.
+    n = 1_000_000
+    scored = spark.range(n).select((F.col("id") % 2).cast("int").alias("target"), (F.col("id") / n).alias("probability"),
+                                   F.lit("1").alias("model_version"), F.lit("test").alias("split"))
+    half = n // 2
+    assert ev.roc_auc(scored).first()["roc_auc"] == pytest.approx(half * (half + 1) / 2 / half ** 2, abs=1e-12)
+    rows = spark.range(n).select(F.col("id").cast("string").alias("entity_id"), F.expr(DAY).alias("event_timestamp"),
+                                 (F.col("id") % 4 == 0).cast("int").alias("target"), F.repeat(F.lit("x"), 50).alias("extra"))
+    sizes = {r["split"]: r["count"] for r in to.stratified_split(rows).groupBy("split").count().collect()}
+    assert (sizes["test"], sizes["validation"]) == (150_000, 150_000)
 
 
 def test_auc_ties_half_credit_and_one_class_is_null(spark):
@@ -107,35 +106,26 @@ def test_confusion_matrix_threshold_is_strict(spark):
     assert (cm["tn"], cm["fn"], cm["tp"], cm["fp"]) == (1, 1, 0, 0)
 
 
-def test_tree_learns_frame_b(spark):
-    b = frame(spark, 3000, lambda x: x["lepton_pt"] + 0.3 * x["m_bb"] > 0, seed=5)
-    split = to.stratified_split(b, validation=0.2, test=0.2).cache()
-    model, seconds = to.fit_tree(split.where("split = 'train'"), max_depth=4, min_leaf=20)
+def test_tree_learns_a_rule_of_two_features(spark):
+    rows = frame(spark, 2400, "m_jj > 0.25 AND jet2_eta < 0.5")
+    parts = to.stratified_split(rows, seed=9, validation=0.25, test=0.25).cache()
+    model, seconds = to.fit_tree(parts.where("split = 'train'"), max_depth=3, min_leaf=15)
     depth, leaves = to.tree_shape(model)
-    assert 1 <= depth <= 4 and leaves >= 2 and seconds > 0
-    test = to.score_probability(model, split.where("split = 'test'")).withColumn("model_version", F.lit("c"))
-    m = ev.metric_table(test, by=("model_version",)).collect()[0]
-    assert m["accuracy"] > 0.7
-    probs = [r["probability"] for r in test.select("probability").collect()]
-    assert all(0.0 <= p <= 1.0 for p in probs)
-    imps = to.feature_importances(model)
-    assert imps[0][0] in ("lepton_pt", "m_bb") and abs(sum(v for _, v, _ in imps) - 1.0) < 1e-9
-    assert [r for _, _, r in imps] == list(range(1, 29))
+    assert 2 <= depth <= 3 and leaves >= 3 and seconds > 0
+    scored = to.score_probability(model, parts.where("split = 'test'")).withColumn("model_version", F.lit("new"))
+    assert ev.metric_table(scored, by=("model_version",)).first()["accuracy"] > 0.95
+    ranked = to.feature_importances(model)
+    assert {ranked[0][0], ranked[1][0]} == {"m_jj", "jet2_eta"} and sum(v for _, v, _ in ranked) == pytest.approx(1.0)
 
 
 def test_training_set_checks(spark):
-    small = frame(spark, 50, lambda x: x["lepton_pt"] > 0)
-    checks = {r["check"] for r in to.training_set_checks(small, min_rows=100).collect()}
-    assert checks == {"too_few_rows"}
-    nan = small.withColumn("m_bb", F.when(F.col("entity_id") == "ent-00001", float("nan")).otherwise(F.col("m_bb")))
-    rep = {r["check"]: r["detail"] for r in to.training_set_checks(nan, min_rows=10).collect()}
-    assert rep == {"null_or_nan_features": "m_bb"}
-    const = small.withColumn("target", F.lit(1))
-    assert {r["check"] for r in to.training_set_checks(const, min_rows=10).collect()} == {"imbalanced"}
+    rows = frame(spark, 40, "id % 2")
+    found = lambda df, least=20: {r["check"]: r["detail"] for r in to.training_set_checks(df, min_rows=least).collect()}
+    assert found(rows) == {} and set(found(rows, 41)) == {"too_few_rows"}
+    assert found(rows.withColumn("m_jlv", F.expr("if(entity_id = 'ent-000007', double('NaN'), m_jlv)"))) == {"null_or_nan_features": "m_jlv"}
+    assert "non_binary_target" in found(rows.withColumn("target", F.col("target") + 1))
     with pytest.raises(to.TrainingSetError):
-        to.assert_training_set(to.training_set_checks(const, min_rows=10))
-    bad = small.withColumn("target", F.lit(2))
-    assert "non_binary_target" in {r["check"] for r in to.training_set_checks(bad, min_rows=10).collect()}
+        to.assert_training_set(to.training_set_checks(rows.withColumn("target", F.lit(0)), min_rows=20))
 
 
 @pytest.mark.parametrize("acc, auc, champ, has, ok", [

@@ -23,6 +23,18 @@ def sql_array(names) -> str:
     return "array(" + ", ".join(f"'{n}'" for n in names) + ")"
 
 
+def enclosed(text: str) -> str:
+    """Text parsed as a member of an object with a second member after it, so that text which goes on
+    after its first JSON value is no valid JSON (the parser itself stops at the value's end)."""
+    return f"""CASE WHEN is_valid_utf8({text}) THEN try_parse_json(concat('{{"value":', {text}, ',"ended":true}}')) END"""
+
+
+def whole_document(read: str) -> str:
+    """The JSON value of an ``enclosed`` text; NULL if the text isn't exactly one value."""
+    return (f"CASE WHEN try_variant_get({read}, '$.ended', 'boolean') "
+            f"THEN element_at(cast({read} AS map<string,variant>), 'value') END")
+
+
 def as_object(variant: str) -> str:
     """A variant as ``map<string,variant>``; NULL unless it is a JSON object."""
     return f"try_cast({variant} AS map<string,variant>)"
@@ -65,9 +77,11 @@ def optional_string_ok(v: str) -> str:
 
 
 def event_time(v: str) -> str:
-    """ISO-8601 text (no zone means UTC) or epoch seconds as a JSON number -> timestamp."""
+    """ISO-8601 text with a date (no zone means UTC) or epoch seconds as a JSON number -> timestamp.
+    A time alone is refused: it would read as today's."""
     return (
-        f"CASE WHEN {is_string(v)} THEN try_cast({as_string(v)} AS timestamp) "
+        f"CASE WHEN {is_string(v)} AND {as_string(v)} RLIKE '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}' "
+        f"THEN try_cast({as_string(v)} AS timestamp) "
         f"WHEN {is_number(v)} THEN timestamp_seconds(try_variant_get({v}, '$', 'decimal(24,6)')) END"
     )
 

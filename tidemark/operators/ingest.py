@@ -27,8 +27,8 @@ def parse_payloads(messages: DataFrame) -> DataFrame:
     (the ``features`` member as such a map, NULL unless an object)."""
     return (
         messages
-        .withColumn("_doc", F.expr("CASE WHEN is_valid_utf8(cast(payload AS string)) "
-                                   "THEN try_parse_json(cast(payload AS string)) END"))
+        .withColumn("_read", F.expr(jc.enclosed("cast(payload AS string)")))
+        .withColumn("_doc", F.expr(jc.whole_document("_read"))).drop("_read")
         .withColumn("_obj", F.expr(jc.as_object("_doc")))
         .withColumn("_fobj", F.expr(jc.as_object(jc.field("_obj", "features"))))
     )

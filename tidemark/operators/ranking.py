@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.session import materialized
+
 
 def slice_count(df: DataFrame, slices: int | None) -> int:
     """At least 64 slices, and at least as many as the session's shuffle partitions, so each
@@ -22,8 +24,10 @@ def slice_count(df: DataFrame, slices: int | None) -> int:
 
 
 def _slices(df: DataFrame, order_cols, slices: int | None) -> DataFrame:
-    return (df.repartitionByRange(slice_count(df, slices), *order_cols)
-            .withColumn("_slice", F.spark_partition_id()))
+    """The rows with the number of their slice, written and read back: a range shuffle samples its
+    boundaries anew each time it runs, so the ranks and the totals must come from one run of it."""
+    sliced = df.repartitionByRange(slice_count(df, slices), *order_cols).withColumn("_slice", F.spark_partition_id())
+    return materialized(sliced, "ranking", "slices")
 
 
 def global_rank(df: DataFrame, order_col: str, slices: int | None = None) -> DataFrame:

@@ -55,7 +55,7 @@ def _profile_aggs() -> list:
 
 
 def _row_hash(cols) -> F.Column:
-    row_text = F.to_json(F.struct(*[F.col(c) for c in cols]))
+    row_text = F.to_json(F.struct(*[F.col(c) for c in cols]), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
     return F.conv(F.substring(F.md5(row_text), 1, 15), 16, 10).cast("decimal(38,0)")
 
 

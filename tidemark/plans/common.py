@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemark import spec
 from tidemark.operators import quality
 from tidemark.operators.features import flatten_features
-from tidemark.session import work_dir
+from tidemark.session import materialized
 from tidemark.sources.tables import read_table
 
 DEFAULT_NOW = quality.DEFAULT_NOW
@@ -39,14 +39,5 @@ def valid_labels(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW) -> DataF
     return checked_labels(spark, tables_dir, now).where("valid").drop("violations", "valid")
 
 
-def materialized(df: DataFrame, job: str, name: str = "table") -> DataFrame:
-    """Write an intermediate result to the shared work folder and read it back: lineage is cut
-    and a lost executor recomputes from the written files, not from the sources."""
-    spark = df.sparkSession
-    path = f"{work_dir(spark, job)}/{name}"
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
 def lit_ts(value) -> F.Column:
     return F.lit(str(value).replace("T", " ")).cast("timestamp")

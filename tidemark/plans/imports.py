@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import imports as im
 from tidemark.session import work_dir
-from tidemark.sources.tables import read_table
+from tidemark.sources.tables import read_or_empty, read_table
 
 LANDING_FEATURES = ("event_id string, entity_id string, event_timestamp timestamp, schema_version string, "
                     "source string, features map<string,double>, trace_id string, kafka_partition int, "
@@ -32,13 +32,8 @@ def import_into_landing(spark: SparkSession, scanned: DataFrame, landing_root: s
                         prefix: str = "imp", start_index=None) -> DataFrame:
     """Convert scanned labelled rows to events and append the ones not yet landed to the
     feature and label landing tables under ``landing_root``; returns this import's events."""
-    def read(rel, schema):
-        try:
-            return spark.read.parquet(f"{landing_root}/{rel}")
-        except Exception:
-            return spark.createDataFrame([], schema)
-
-    fl, ll = read("feature_landing", LANDING_FEATURES), read("label_landing", LANDING_LABELS)
+    fl = read_or_empty(spark, f"{landing_root}/feature_landing", LANDING_FEATURES)
+    ll = read_or_empty(spark, f"{landing_root}/label_landing", LANDING_LABELS)
     start = im.next_start_index(fl, prefix) if start_index is None else start_index
     events = im.records_to_events(scanned, order_by, prefix, start)
     path = f"{work_dir(spark, 'import_events')}/events"

@@ -24,9 +24,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from tidemark import spec
+from tidemark.sources.tables import has_rows_written, read_or_empty
 
 WATERMARKS_SCHEMA = "pipeline_name string, watermark timestamp, updated_at timestamp, version bigint"
 BOUNDS_SCHEMA = "run_id string, features_lo timestamp, labels_lo timestamp, hi timestamp, fixed_at timestamp"
@@ -42,17 +42,10 @@ class Lake:
         return "/".join([self.root, *parts])
 
     def read_or_empty(self, rel: str, schema: str) -> DataFrame:
-        try:
-            return self.spark.read.parquet(self.path(rel))
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
+        return read_or_empty(self.spark, self.path(rel), schema)
 
     def exists(self, rel: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(rel)).schema
-            return True
-        except AnalysisException:
-            return False
+        return has_rows_written(self.spark, self.path(rel))
 
     def append(self, df: DataFrame, rel: str) -> None:
         df.write.mode("append").parquet(self.path(rel))

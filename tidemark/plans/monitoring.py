@@ -74,7 +74,7 @@ def latency_quantiles(spark: SparkSession, tables_dir: str, window: str = "5 min
         value = (f"CASE WHEN {idx} = {n} THEN {LATENCY_BOUNDS[-1]} ELSE {lower} + "
                  f"(element_at({upper}, CAST({idx} AS INT)) - {lower}) * ({rank} - {below}) / "
                  f"(element_at({cum}, CAST({idx} AS INT)) - {below}) END")
-        cols.append(F.expr(f"({value}) * 1000.0").alias(name))
+        cols.append(F.expr(f"({value}) * 1000.0").cast("double").alias(name))
     return agg.select("window_start", *cols)
 
 

@@ -11,7 +11,7 @@ from tidemark.plans.features import online_snapshot
 from tidemark.plans.registry import Registry
 from tidemark.plans.training import fit_candidate
 from tidemark.session import work_dir
-from tidemark.sources.tables import read_table
+from tidemark.sources.tables import read_or_empty, read_table
 
 LOG_SPLIT = "2026-02-16 00:00:00"
 
@@ -57,11 +57,7 @@ def write_predictions(spark: SparkSession, scored: DataFrame, root: str) -> Data
     (the events are written only after the log write succeeded)."""
     log_path, events_path = f"{root}/prediction_log", f"{root}/prediction_events"
     rows = so.log_rows(scored, created_at=F.col("requested_at"))
-    try:
-        existing = spark.read.parquet(log_path)
-    except Exception:
-        existing = spark.createDataFrame([], rows.schema)
-    new = so.new_log_rows(rows, existing)
+    new = so.new_log_rows(rows, read_or_empty(spark, log_path, rows.schema))
     new.write.mode("append").parquet(log_path)
     logged = spark.read.parquet(log_path)
     mine = logged.join(rows.select("prediction_id"), "prediction_id", "left_semi")

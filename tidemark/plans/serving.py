@@ -4,7 +4,6 @@ incremental fold, and a resumable backfill in equi-depth windows."""
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,51 +81,30 @@ def materialize_incremental_job(spark: SparkSession, tables_dir: str, before="20
 
 
 def online_backfill(spark: SparkSession, rows: DataFrame, windows: DataFrame, state_root: str,
-                    stop_after: int | None = None, windows_per_job: int = 1) -> DataFrame:
-    """Fold ``rows`` into the snapshot window by window, recording progress after each job.
-
-    Each job reads only the rows of its windows (event time in the closed windows), so its
-    input is bounded by ``windows_per_job`` windows; several consecutive windows are folded in
-    one job (the fold is an associative newest-wins aggregate, so the result is the same) and
-    their progress is recorded together once the job has succeeded. Windows are grouped into
-    jobs on the cluster, so only one bounds row per job reaches the driver. A rerun with the
-    same ``state_root`` resumes after the last recorded window; rows on a shared boundary are
-    folded twice, which changes nothing.
+                    stop_after: int | None = None) -> DataFrame:
+    """Fold ``rows`` into the snapshot window by window, recording progress after each one.
+
+    A step reads only the rows of its closed window of event times, so its size is bounded by the
+    windows' rows; with more data, cut windows of more rows. A rerun with the same ``state_root`` resumes
+    after the last recorded window, whatever the session's settings; rows on a shared boundary are
+    folded twice, which changes nothing. A window without newer rows writes no snapshot.
     """
     lake = Lake(spark, state_root)
-    per_job = max(1, windows_per_job)
     progress = lake.read_or_empty("control/backfill_progress", PROGRESS_SCHEMA)
     done = progress.agg(F.max("window_no")).collect()[0][0] or 0
     pending = windows.where(F.col("window_no") > done)
     if stop_after is not None:
         pending = pending.where(F.col("window_no") <= done + stop_after)
-    # The pending plan is computed once and read back, so later jobs do not rank the rows again.
-    plan_path = lake.path("control/backfill_plan", uuid.uuid4().hex)
-    pending.select("window_no", "window_start", "window_end").write.parquet(plan_path)
-    pending = spark.read.parquet(plan_path)
-    jobs = (pending.groupBy(F.floor((F.col("window_no") - done - 1) / per_job).alias("job"))
-            .agg(F.min("window_no").alias("first"), F.max("window_no").alias("last"),
-                 F.min("window_start").alias("lo"), F.max("window_end").alias("hi"))
-            .orderBy("job").collect())
-    for job in jobs:
-        part = rows.where((F.col("event_timestamp") >= F.lit(job["lo"])) & (F.col("event_timestamp") <= F.lit(job["hi"])))
+    for window in pending.select("window_no", "window_start", "window_end").orderBy("window_no").collect():
+        part = rows.where((F.col("event_timestamp") >= F.lit(window["window_start"]))
+                          & (F.col("event_timestamp") <= F.lit(window["window_end"])))
         folded, status = materialize_incremental(lake.snapshot(SNAPSHOT_SCHEMA), part)
-        path = lake.publish_snapshot(folded, f"windows-{job['first']}-{job['last']}") if status != NOTHING else ""
-        now = dt.datetime.now(dt.timezone.utc)
-        done_windows = pending.where(F.col("window_no").between(job["first"], job["last"]))
-        lake.append(done_windows.select("window_no", "window_start", "window_end", F.lit(path).alias("snapshot"),
-                                        F.lit(now).cast("timestamp").alias("recorded_at")),
-                    "control/backfill_progress")
+        path = lake.publish_snapshot(folded, f"window-{window['window_no']}") if status != NOTHING else ""
+        recorded = (*window, path, dt.datetime.now(dt.timezone.utc))
+        lake.append(spark.createDataFrame([recorded], PROGRESS_SCHEMA), "control/backfill_progress")
     return lake.snapshot(SNAPSHOT_SCHEMA)
 
 
-def backfill_windows_per_job(spark: SparkSession, rows_per_window: int, rows_per_task: int = 1_000_000) -> int:
-    """Windows folded per job: enough for every shuffle partition to get about
-    ``rows_per_task`` rows, so the number of sequential jobs falls as the cluster grows."""
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, (tasks * rows_per_task) // max(1, rows_per_window))
-
-
 def online_backfill_job(spark: SparkSession, tables_dir: str, rows_per_window: int = 25000,
                         requested_end="2026-03-02 00:00:00", now=DEFAULT_NOW) -> DataFrame:
     """Backfill the snapshot over the backfill range in equi-depth windows, stopping after the
@@ -141,7 +119,6 @@ def online_backfill_job(spark: SparkSession, tables_dir: str, rows_per_window: i
     windows = fo.equi_depth_windows(times, start, end, rows_per_window)
     root = work_dir(spark, "online_backfill")
     snap_rows = rows.select(*SNAPSHOT_COLS)
-    per_job = backfill_windows_per_job(spark, rows_per_window)
-    online_backfill(spark, snap_rows, windows, root, stop_after=1, windows_per_job=per_job)
-    return online_backfill(spark, snap_rows, windows, root, windows_per_job=per_job).select(
+    online_backfill(spark, snap_rows, windows, root, stop_after=1)
+    return online_backfill(spark, snap_rows, windows, root).select(
         "entity_id", "event_id", "event_timestamp")

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int | str = "*", app: str = "tidemark") -> SparkSession:
@@ -57,3 +57,12 @@ def work_dir(spark: SparkSession, job: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def materialized(df: DataFrame, job: str, name: str = "table") -> DataFrame:
+    """Write an intermediate result to the shared work folder and read it back: lineage is cut
+    and a lost executor recomputes from the written files, not from the sources."""
+    spark = df.sparkSession
+    path = f"{work_dir(spark, job)}/{name}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
