@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import bpe, exact_dedup, jobs, mixing, simhash
-from tidemark.plans.common import materialized
+from tidemark.session import materialized
 from tidemark.sources.tables import read_table
 
 
@@ -21,14 +21,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
-    kept = exact_dedup.copy_groups(docs).where("kept").select("doc_id")
-    return _rows_of(docs, kept)
+    return exact_dedup.without_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id."""
-    kept = simhash.near_copies(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id")
-    return _rows_of(docs, kept)
+    """One document of each group of near copies: the one with the smallest id. Rows that repeat an id
+    stay or go together."""
+    kept = (simhash.near_copies(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+            .select(F.col("doc_id").alias("kept_id")).distinct())
+    return docs.join(kept, docs.doc_id.eqNullSafe(kept.kept_id), "left_semi")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,12 +43,6 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return encoded.select("doc_id", "lang", "source", "n_tokens", "token_ids")
 
 
-def _rows_of(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """One row of ``docs`` for each id in ``kept``."""
-    ids = kept.distinct().withColumnRenamed("doc_id", "kept_id")
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
-
-
 STAGES = [
     ("toxicity", drop_toxic),
     ("exact dedup", drop_copies),

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.batches import byte_texts, pieces
-from tidemark.plans.common import materialized
+from tidemark.session import materialized
 
 #: Sort buckets, and room in a name for the rank within its bucket.
 BUCKETS, RANKS = 1 << 24, 1 << 38
@@ -55,15 +55,15 @@ def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
             ends = np.cumsum(np.bincount(slot, minlength=len(slots)))
             owners = pa.array(np.array(owner)[order])
             places = pa.StructArray.from_arrays(
-                [batch.column("row_id").take(owners), batch.column("doc_id").take(owners),
+                [*(batch.column(c).take(owners) for c in ("row_id", "text_key", "doc_id")),
                  pa.array(np.array(place, dtype=np.int32)[order]), pa.array(np.array(count, dtype=np.int32)[order]),
-                 pa.array(digests, pa.binary()).take(pa.array(order))], names=["row_id", "doc_id", "place", "blocks", "digest"])
+                 pa.array(digests, pa.binary()).take(pa.array(order))], names=["row_id", "text_key", "doc_id", "place", "blocks", "digest"])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(list(slots), pa.binary()), pa.ListArray.from_arrays(pa.array([0, *ends], pa.int32()), places)],
                 names=["block", "places"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    place = f"struct<row_id: bigint, doc_id: {id_type}, place: int, blocks: int, digest: binary>"
+    place = f"struct<row_id: bigint, text_key: bigint, doc_id: {id_type}, place: int, blocks: int, digest: binary>"
     return docs.mapInArrow(cut, f"block binary, places array<{place}>")
 
 
@@ -72,7 +72,7 @@ def _paired(names: DataFrame) -> DataFrame:
     at = lambda odd: F.max(F.when(F.col("place") % 2 == odd, F.col("name")))
     pairs = (names.groupBy("row_id", F.floor(F.col("place") / 2).cast("int").alias("place"))
              .agg(at(0).alias("first"), F.coalesce(at(1), F.lit(-1)).alias("second"),
-                  F.max("doc_id").alias("doc_id"), F.max("digest").alias("digest"),
+                  F.max("text_key").alias("text_key"), F.max("doc_id").alias("doc_id"), F.max("digest").alias("digest"),
                   F.ceil(F.max("blocks") / 2).cast("int").alias("blocks")))
     distinct = _named(pairs.select("first", "second").distinct(), ["first", "second"])
     return pairs.join(distinct, ["first", "second"]).select(names.columns)
@@ -84,11 +84,11 @@ def copy_groups(docs: DataFrame, block_bytes: int = 16_384) -> DataFrame:
     One row for each input row: ``doc_id``; ``keep_id``, the group's largest doc_id; ``group_size``;
     ``kept``, true for one row of each group (of repeated rows with that id, any one);
     ``text_sha256`` of the lower-cased text. Null texts count as empty; null ids are below all others.
-    ``row_id`` tells repeated ids apart within this result.
+    ``text_key``, the 64-bit hash of the text as it stands, tells rows that repeat an id apart.
     """
-    rows = docs.select(F.monotonically_increasing_id().alias("row_id"), "doc_id", "text")
+    rows = docs.select(F.monotonically_increasing_id().alias("row_id"), F.xxhash64("text").alias("text_key"), "doc_id", "text")
     named = _named(_blocks(rows, block_bytes), ["block"]).select("name", F.inline("places"))
-    names = materialized(named.select("row_id", "doc_id", "place", "blocks", "digest", "name"), "exact_dedup", "blocks")
+    names = materialized(named.select("row_id", "text_key", "doc_id", "place", "blocks", "digest", "name"), "exact_dedup", "blocks")
     most = names.agg(F.max("blocks")).first()[0] or 1
     levels, done = names, [names.where("blocks = 1").withColumn("level", F.lit(0))]
     for level in range(1, (most - 1).bit_length() + 1):
@@ -98,5 +98,13 @@ def copy_groups(docs: DataFrame, block_bytes: int = 16_384) -> DataFrame:
     groups = texts.groupBy("level", "name").agg(
         F.max(F.struct("doc_id", F.negate("row_id").alias("row"))).alias("keep"), F.count("*").alias("group_size"))
     return texts.join(groups, ["level", "name"]).select(
-        "row_id", "doc_id", F.col("keep.doc_id").alias("keep_id"), "group_size",
+        "text_key", "doc_id", F.col("keep.doc_id").alias("keep_id"), "group_size",
         (F.col("row_id") == -F.col("keep.row")).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def without_copies(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` (doc_id, text, any others) that ``copy_groups`` keeps: one of each group."""
+    kept = (copy_groups(docs).where("kept").select(F.col("doc_id").alias("kept_id"), F.col("text_key").alias("kept_key")))
+    copy = F.row_number().over(Window.partitionBy("kept_id", "kept_key").orderBy("kept_id"))
+    joined = docs.join(kept, docs.doc_id.eqNullSafe(F.col("kept_id")) & (F.xxhash64(docs.text) == F.col("kept_key")))
+    return joined.withColumn("kept_copy", copy).where("kept_copy = 1").select(*(docs[c] for c in docs.columns))

@@ -13,13 +13,13 @@ from tidemark.sources.tables import read_table
 TOXIC_FROM = 0.7
 #: The mixture tree: collections of sources, their languages, and the sources themselves.
 LEVELS = {
-    "domain": F.when(F.col("source").rlike("[0-4]$"), "web").when(F.col("source").rlike("[5-7]$"), "books").otherwise("reference"),
-    "lang": F.col("lang"),
-    "source": F.col("source"),
+    "domain": "CASE WHEN source RLIKE '[0-4]$' THEN 'web' WHEN source RLIKE '[5-7]$' THEN 'books' ELSE 'reference' END",
+    "lang": "lang",
+    "source": "source",
 }
 WEIGHTS = {
-    "domain": F.when(F.col("mix_domain") == "web", 5).when(F.col("mix_domain") == "books", 3).otherwise(2),
-    "lang": F.when(F.col("mix_lang") == "en", 4).otherwise(2),
+    "domain": "CASE mix_domain WHEN 'web' THEN 5 WHEN 'books' THEN 3 ELSE 2 END",
+    "lang": "CASE mix_lang WHEN 'en' THEN 4 ELSE 2 END",
 }
 
 
@@ -61,13 +61,13 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of equal texts of each document, and which one stays."""
-    return exact_dedup.copy_groups(read_table(spark, tables_dir, "documents")).drop("row_id")
+    return exact_dedup.copy_groups(read_table(spark, tables_dir, "documents")).drop("text_key")
 
 
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents drawn for the training mixture, once for each epoch, with their words."""
     docs = read_table(spark, tables_dir, "documents")
-    return mixing.mix(docs, LEVELS, WEIGHTS).select("doc_id", LEVELS["domain"].alias("domain"), "lang", "source", "epoch",
+    return mixing.mix(docs, LEVELS, WEIGHTS).select("doc_id", F.expr(LEVELS["domain"]).alias("domain"), "lang", "source", "epoch",
                                                     mixing.words().alias("tokens"))
 
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.plans.common import materialized
+from tidemark.session import materialized
 
 SLICES = 4096
 
@@ -41,29 +41,29 @@ def shared_out(nodes: DataFrame, parent: list[str]) -> DataFrame:
             .drop("level"))
 
 
-def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[str, Column], total: float, max_epochs: int) -> DataFrame:
+def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[str, str], total: float, max_epochs: int) -> DataFrame:
     """The token budget of each leaf: ``leaves`` (the levels, tokens) with ``budget`` added."""
     budgets = None
     for depth, level in enumerate(levels, start=1):
         nodes = (leaves.groupBy(*levels[:depth]).agg((F.sum("tokens") * max_epochs).cast("double").alias("supply"))
-                 .withColumn("weight", weights.get(level, F.lit(1.0)).cast("double")).where("weight > 0"))
+                 .withColumn("weight", F.expr(weights.get(level, "1")).cast("double")).where("weight > 0"))
         nodes = nodes.withColumn("budget", F.lit(float(total))) if budgets is None else nodes.join(budgets, levels[:depth - 1])
         budgets = shared_out(nodes, levels[:depth - 1]).select(*levels[:depth], F.col("given").alias("budget"))
     return leaves.join(budgets, levels)
 
 
-def mix(docs: DataFrame, levels: dict[str, Column], weights: dict[str, Column], total_tokens: float | None = None,
+def mix(docs: DataFrame, levels: dict[str, str], weights: dict[str, str], total_tokens: float | None = None,
         max_epochs: int = 4, seed: int = 42, tokens: Column | None = None) -> DataFrame:
     """Draw a mixture from ``docs``: its rows with ``epoch`` added (from 1), once for each epoch drawn.
 
-    ``levels`` names the tree's levels from the root with the column each is read from; null is a value
-    of its own. ``weights`` gives each level's weight as an expression over the levels so far (1 if not
-    given; nothing is drawn at 0 or null). ``total_tokens`` is the mixture's size, by default that of
+    ``levels`` names the tree's levels from the root, each with SQL over the columns of ``docs``; null is a
+    value of its own. ``weights`` gives each level's weight as SQL over the levels so far, under their names
+    with ``mix_`` before (1 if not given; nothing is drawn at 0 or null). ``total_tokens`` is the mixture's size, by default that of
     ``docs``; ``tokens`` measures a row, by default in words. Rows without tokens belong to each whole epoch.
     """
     names = [f"mix_{name}" for name in levels]
     weights = {f"mix_{name}": weight for name, weight in weights.items()}
-    measured = docs.withColumns({f"mix_{name}": F.coalesce(column.cast("string"), F.lit("")) for name, column in levels.items()})
+    measured = docs.withColumns({f"mix_{name}": F.coalesce(F.expr(column).cast("string"), F.lit("")) for name, column in levels.items()})
     measured = measured.withColumn("mix_tokens", words() if tokens is None else tokens)
     leaves = materialized(measured.groupBy(*names).agg(F.sum("mix_tokens").alias("tokens")), "mixing", "leaves")
     if total_tokens is None:
@@ -85,7 +85,7 @@ def mix(docs: DataFrame, levels: dict[str, Column], weights: dict[str, Column],
     ended = drawn.join(last, names, "left")
     whole = ended.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.col("mix_epochs") + F.when(
         F.col("mix_slice") < F.col("mix_last"), 1).otherwise(0), F.lit(1)))).where("mix_epochs + int(coalesce(mix_slice < mix_last, false)) > 0")
-    running = Window.partitionBy(*names).orderBy("mix_place", F.xxhash64(*docs.columns)).rowsBetween(Window.unboundedPreceding, -1)
+    running = Window.partitionBy(*names).orderBy("mix_place", "mix_tokens").rowsBetween(Window.unboundedPreceding, -1)
     edge = (ended.where("mix_slice = mix_last")
             .withColumn("mix_before", F.col("mix_before") + F.coalesce(F.sum("mix_tokens").over(running), F.lit(0)))
             .where("mix_before < mix_rest").withColumn("epoch", F.col("mix_epochs") + 1))

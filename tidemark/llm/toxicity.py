@@ -146,7 +146,7 @@ def _word_counts(docs: DataFrame, words: frozenset[bytes] | None = None) -> Data
 
 
 def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000, max_words: int = 5_000,
-        min_count: int = 5, prior_share: float = 0.1, min_z: float = 4.0, min_log_odds: float = 3.5) -> ToxicityModel:
+        min_count: int = 5, prior_share: float = 0.03, min_z: float = 3.0, min_log_odds: float = 4.0) -> ToxicityModel:
     """Learn a model from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic 0/1; other values are
     left out; a document with both labels is toxic).
 
