@@ -49,7 +49,7 @@ class WordBpe(dict):
     At most ``remember`` chunks are kept, then the memory is emptied; results don't depend on it.
     """
 
-    def __init__(self, vocabulary_json: str, remember: int = 1_000_000):
+    def __init__(self, vocabulary_json: str, remember: int = 700_000):
         super().__init__()
         spec = json.loads(vocabulary_json)
         vocabulary = spec["model"]["vocab"]

@@ -150,9 +150,10 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000, max_word
     """Learn a model from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic 0/1; other values are
     left out; a document with both labels is toxic).
 
-    Copies of a labelled text count once, and a word must be in ``min_count`` toxic texts and in
-    ``min_share`` of them. The prior weighs ``prior_share`` of the labelled words. A word is kept if its log-odds reach ``min_log_odds`` and
-    lie ``min_z`` standard deviations above zero. Without toxic documents the model knows no word.
+    Copies of a labelled text count once. A word is kept if it is in ``min_count`` toxic texts and in
+    ``min_share`` of them, and its log-odds reach ``min_log_odds`` and lie ``min_z`` standard deviations
+    above zero. The prior weighs ``prior_share`` of the labelled words. Without toxic documents the model
+    knows no word.
     """
     texts = docs.select("doc_id", "text")
     sample = (labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
