@@ -4,11 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidemark import spec
-
 
 def ts_lit(value) -> Column:
     """A timestamp literal from a datetime or ISO text, read as UTC."""
@@ -36,23 +34,3 @@ def any_missing(cols) -> Column:
     for c in cols:
         out = out | missing_or_nan(F.col(c))
     return out
-
-
-def feature_columns(features=spec.FEATURES, type_: str | None = None) -> list[Column]:
-    cols = [F.col(f) for f in features]
-    return [c.cast(type_).alias(f) for c, f in zip(cols, features)] if type_ else cols
-
-
-def plan_size_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of a plan (no job runs)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def broadcast_if_small(df: DataFrame, max_bytes: int = 64 << 20) -> DataFrame:
-    """Hint a broadcast only when the optimizer's estimate proves the side small; otherwise
-    leave the choice to the planner and adaptive execution."""
-    return F.broadcast(df) if plan_size_bytes(df) <= max_bytes else df
-
-
-def round_half_even(c: Column, places: int) -> Column:
-    return F.bround(c, places)

@@ -104,6 +104,3 @@ class Lake:
         self.append(self.spark.createDataFrame(
             [(version, path, run_id, dt.datetime.now(dt.timezone.utc))], SNAPSHOT_SCHEMA), "control/snapshot_versions")
         return path
-
-
-PIPELINES = (spec.FEATURES_PIPELINE, spec.LABELS_PIPELINE)
