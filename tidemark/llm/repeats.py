@@ -37,7 +37,7 @@ PLACE = np.dtype([("row", "<i8"), ("start", "<i4")])
 class WordHashes(dict):
     """A 64-bit hash of each word; at most ``remember`` words are kept at once."""
 
-    def __init__(self, remember: int = 500_000):
+    def __init__(self, remember: int = 200_000):
         super().__init__()
         self.remember = remember
 
@@ -106,7 +106,7 @@ def _seeds(rows: DataFrame, window: int, seed: int) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
-        for batch in pieces(batches, "text", 16 << 20):
+        for batch in pieces(batches, "text", 6 << 20):
             split = [t.split() for t in byte_texts(batch.column("text"))]
             ends = np.cumsum([len(words) for words in split])
             hashes = np.fromiter((known[w] for words in split for w in words), dtype=np.uint64, count=int(ends[-1]))
