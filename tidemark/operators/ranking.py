@@ -15,12 +15,8 @@ from tidemark.session import materialized
 
 
 def slice_count(df: DataFrame, slices: int | None) -> int:
-    """At least 64 slices, and at least as many as the session's shuffle partitions, so each
-    slice stays a task-sized piece of the data at any scale."""
-    if slices:
-        return slices
-    conf = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
-    return max(64, int(conf) if str(conf).isdigit() else 200)
+    """As many slices as the session has shuffle partitions; results don't depend on the number."""
+    return slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _slices(df: DataFrame, order_cols, slices: int | None) -> DataFrame:
