@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.session import materialized
+
 BAND = 1024
 
 
@@ -27,6 +29,7 @@ def limit_table(histogram: DataFrame) -> DataFrame:
     ``longer_documents`` a token. Sums run within bands of lengths; only one row per band is summed as
     a whole.
     """
+    histogram = materialized(histogram, "token_counts", "histogram")  # read twice, but counted once
     banded = histogram.withColumn("band", F.floor(F.col("n_tokens") / BAND)).withColumn(
         "tokens", F.col("n_tokens") * F.col("documents"))
     above = Window.orderBy(F.col("band").desc()).rowsBetween(Window.unboundedPreceding, -1)
