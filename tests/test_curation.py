@@ -69,6 +69,8 @@ def test_gate_failure_curates_nothing_then_a_retry_clears_the_error(spark, small
         curation.curation_run(spark, fl, ll, root, RUN, HI, max_invalid=0.0, stored_watermarks=wm)
     lake = Lake(spark, root)
     assert not lake.exists("curated/features")
+    rejected = co.read_zone(spark, root, "rejected", "features")
+    assert "made-up-bad-row" in {r["event_id"] for r in rejected.collect()} and rejected.where("size(violations) = 0").isEmpty()
     assert lake.watermark_values()["curated_features"] == dt.datetime(2026, 2, 16)
     led = curation.current_ledger(spark, root).collect()[0]
     assert led["status"] == "failed" and "quality gate" in led["error_message"]
@@ -77,6 +79,11 @@ def test_gate_failure_curates_nothing_then_a_retry_clears_the_error(spark, small
     assert led["status"] == "success" and led["error_message"] is None
 
 
+def test_the_job_shows_a_refused_run(spark, small_tables):
+    with pytest.raises(curation.QualityGateFailed):
+        curation.curation_run_job(spark, small_tables, max_invalid=-1.0)
+
+
 def test_retry_after_each_write_equals_a_clean_run(spark, small_tables):
     df = curation.curation_retry_after_failure(spark, small_tables, steps=("silver", "curated_labels", "snapshot",
                                                                            "watermarks"))

@@ -1,7 +1,7 @@
 """The incremental curation run and the jobs built from its steps.
 
 A run extracts the rows landed since each dataset's watermark, writes them to bronze,
-validates them (report first, then the gate), writes silver, appends the new rows to the
+validates them (report and rejected rows first, then the gate), writes silver, appends the new rows to the
 curated tables with lineage, adds training records for entities that now have both a
 feature and a label, writes gold, folds the run's features into the latest-value snapshot,
 advances the watermarks and records the run. There is no multi-table transaction: every
@@ -12,6 +12,7 @@ again with the same run id and bounds.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,13 +22,16 @@ from tidemark.operators import curation as co
 from tidemark.operators import quality
 from tidemark.operators.features import flatten_features, fold_into_snapshot, nest_features
 from tidemark.plans.lake import Lake
-from tidemark.session import work_dir
+from tidemark.session import materialized, work_dir
 from tidemark.sources.tables import read_table
 
 DEFAULT_NOW = quality.DEFAULT_NOW
 DAG_ID = "collider_curation"
 WRITE_STEPS = ("bronze", "silver", "report", "curated_features", "curated_labels", "gold", "snapshot",
                "watermarks", "ledger")
+#: What a run writes besides its control tables, its report and the snapshot.
+DATA_TABLES = ("bronze/features", "bronze/labels", "rejected/features", "rejected/labels", "silver/features", "silver/labels",
+               "curated/features", "curated/labels", "curated/training_records", "gold/training")
 
 LEDGER_SCHEMA = (
     "run_id string, dag_id string, status string, features_watermark_before timestamp, "
@@ -139,13 +143,17 @@ def _run_steps(spark, lake: Lake, feature_landing, label_landing, run_id, f_lo,
     f_flat = spark.read.parquet(bronze_f)
     l_flat = spark.read.parquet(co.zone_path(lake.root, "bronze", "labels", hi, run_id))
 
-    f_checked = quality.feature_rules(f_flat, now)
-    l_checked = quality.label_rules(l_flat, now)
+    f_checked = materialized(quality.feature_rules(f_flat, now), "curation", "checked_features")
+    l_checked = materialized(quality.label_rules(l_flat, now), "curation", "checked_labels")
     report = validation_report(f_checked, l_checked)
     report_path = lake.path("reports", f"run_id={co.safe_run_id(run_id)}")
     report.write.mode("overwrite").json(report_path)
     report = spark.read.json(report_path)
     stats = {r["dataset"]: r for r in report.collect()}
+    f_valid, f_rejected = quality.quarantine(f_checked)
+    l_valid, l_rejected = quality.quarantine(l_checked)
+    co.write_zone(f_rejected, lake.root, "rejected", "features", hi, run_id)
+    co.write_zone(l_rejected, lake.root, "rejected", "labels", hi, run_id)
     step_done("report")
     fs, ls = stats["features"], stats["labels"]
     counts = dict(extracted_features=fs["total_rows"], extracted_labels=ls["total_rows"],
@@ -157,8 +165,6 @@ def _run_steps(spark, lake: Lake, feature_landing, label_landing, run_id, f_lo,
                        finished_at=_now(), **counts)
         raise QualityGateFailed(msg)
 
-    f_valid, _ = quality.quarantine(f_checked)
-    l_valid, _ = quality.quarantine(l_checked)
     silver_f = co.write_zone(co.to_silver(f_valid), lake.root, "silver", "features", hi, run_id)
     co.write_zone(co.to_silver(l_valid), lake.root, "silver", "labels", hi, run_id)
     step_done("silver")
@@ -234,14 +240,11 @@ RUN_ID = "scheduled__2026-02-23T00:00:00+00:00"
 def curation_run_job(spark: SparkSession, tables_dir: str, run_id: str = RUN_ID, hi=RUN_HI,
                      now=DEFAULT_NOW, max_invalid: float = 0.05) -> DataFrame:
     """One curation run from the stored watermarks up to ``hi`` into a new lake; the result is
-    the run's new training records (empty when the quality gate stops the run)."""
+    the run's new training records. A run refused by the quality gate raises ``QualityGateFailed``."""
     lake_root = work_dir(spark, "curation_run")
-    try:
-        curation_run(spark, read_table(spark, tables_dir, "feature_landing"),
-                     read_table(spark, tables_dir, "label_landing"), lake_root, run_id, hi, now, max_invalid,
-                     stored_watermarks=read_table(spark, tables_dir, "curation_watermarks"))
-    except QualityGateFailed:
-        pass
+    curation_run(spark, read_table(spark, tables_dir, "feature_landing"),
+                 read_table(spark, tables_dir, "label_landing"), lake_root, run_id, hi, now, max_invalid,
+                 stored_watermarks=read_table(spark, tables_dir, "curation_watermarks"))
     return run_records(lake_root, spark, run_id)
 
 
@@ -277,8 +280,8 @@ def curation_backlog(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW) -> D
 
 def curation_retry_after_failure(spark: SparkSession, tables_dir: str, run_id: str = RUN_ID, hi=RUN_HI,
                                  now=DEFAULT_NOW, steps=WRITE_STEPS) -> DataFrame:
-    """Stop a run after each write in turn, retry it with the same run id, and check that the
-    records, curated rows, watermarks and ledger equal those of a clean run. Returns the
+    """Stop a run after each write in turn, retry it with the same run id, and check that the rows of
+    every zone and table, the watermarks and the ledger equal those of a clean run. Returns the
     records of the clean run; any difference raises."""
     fl = read_table(spark, tables_dir, "feature_landing")
     ll = read_table(spark, tables_dir, "label_landing")
@@ -286,17 +289,22 @@ def curation_retry_after_failure(spark: SparkSession, tables_dir: str, run_id: s
 
     def outcome(lake_root: str):
         lake = Lake(spark, lake_root)
-        curated = (lake.read_or_empty("curated/features", CURATED_FEATURES_SCHEMA).count(),
-                   lake.read_or_empty("curated/labels", CURATED_LABELS_SCHEMA).count())
         ledger = current_ledger(spark, lake_root).where(F.col("run_id") == run_id).collect()[0]
         marks = sorted(lake.watermark_values().items())
-        return curated, (ledger["status"], ledger["error_message"]), marks
+        return (ledger["status"], ledger["error_message"]), marks
+
+    def written(lake_root: str, n: int) -> DataFrame:
+        """A digest of each row in a lake, but for its load time, counted ``n`` times."""
+        lake = Lake(spark, lake_root)
+        tables = {rel: spark.read.parquet(lake.path(rel)).drop("loaded_at") for rel in DATA_TABLES if lake.exists(rel)}
+        tables["snapshot"] = lake.snapshot(SNAPSHOT_SCHEMA)
+        return reduce(DataFrame.union, [df.select(F.lit(rel).alias("rel"), F.sha2(F.to_json(F.struct(*df.columns)), 256).alias("row"),
+                                                  F.lit(n).alias("n")) for rel, df in tables.items()])
 
-    def same_records(root: str, other: str) -> bool:
-        """Exact multiset equality of two lakes' records of the run, compared on the cluster."""
-        a, b = run_records(root, spark, run_id), run_records(other, spark, run_id)
-        tagged = a.withColumn("_n", F.lit(1)).unionByName(b.withColumn("_n", F.lit(-1)))
-        return tagged.groupBy(*a.columns).agg(F.sum("_n").alias("_n")).where("_n != 0").isEmpty()
+    def same_rows(root: str, other: str) -> bool:
+        """Whether two lakes hold the same rows equally often, compared on the cluster."""
+        both = written(root, 1).union(written(other, -1))
+        return both.groupBy("rel", "row").agg(F.sum("n").alias("n")).where("n != 0").isEmpty()
 
     clean_root = work_dir(spark, "curation_clean")
     curation_run(spark, fl, ll, clean_root, run_id, hi, now, stored_watermarks=wm)
@@ -310,7 +318,7 @@ def curation_retry_after_failure(spark: SparkSession, tables_dir: str, run_id: s
             pass
         curation_run(spark, fl, ll, root, run_id, hi, now)
         got = outcome(root)
-        if got != clean or not same_records(root, clean_root):
+        if got != clean or not same_rows(root, clean_root):
             raise AssertionError(f"retry after the {step} write differs from a clean run")
     return run_records(clean_root, spark, run_id).select(
         "entity_id", "feature_event_id", "label_event_id", "target", "source_run_id")

@@ -12,7 +12,7 @@ from tidemark.operators import features as fo
 from tidemark.operators import training as to
 from tidemark.plans import oracle_sql as osql
 from tidemark.plans.common import DEFAULT_NOW, lit_ts, valid_features, valid_labels
-from tidemark.session import work_dir
+from tidemark.session import materialized, work_dir
 from tidemark.sources.tables import read_table
 
 TRAINING_AS_OF = "2026-03-01 00:00:00"
@@ -60,10 +60,13 @@ LABEL_SPINE_SQL = (f"WITH {osql.valid_labels_cte()} SELECT event_id AS label_eve
                    f"ORDER BY label_timestamp DESC, event_id DESC LIMIT 200000")
 
 
-def _pit(spark: SparkSession, tables_dir: str, spine: DataFrame, ttl_days: int = 3650) -> DataFrame:
-    feats = valid_features(spark, tables_dir).select(
+def _served_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return valid_features(spark, tables_dir).select(
         "entity_id", "event_timestamp", "event_id", *[F.col(f).cast("float").alias(f) for f in spec.FEATURES])
-    return fo.point_in_time_join(spine, feats, spec.FEATURES, ttl_days=ttl_days)
+
+
+def _pit(spark: SparkSession, tables_dir: str, spine: DataFrame, ttl_days: int = 3650) -> DataFrame:
+    return fo.point_in_time_join(spine, _served_features(spark, tables_dir), spec.FEATURES, ttl_days=ttl_days)
 
 
 def point_in_time_join(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,7 +92,7 @@ POINT_IN_TIME_JOIN_SQL = f"WITH {_PIT_BODY} SELECT * FROM pit"
 
 def drop_incomplete(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The as-of joined labels that have every feature, with the count of those dropped."""
-    joined = point_in_time_join(spark, tables_dir)
+    joined = materialized(point_in_time_join(spark, tables_dir), "drop_incomplete", "joined")
     kept = fo.drop_incomplete(joined)
     return kept.select("label_event_id", "entity_id", "event_timestamp", "target", "dropped_rows")
 
@@ -105,7 +108,7 @@ def build_training_frame(spark: SparkSession, tables_dir: str, as_of=TRAINING_AS
     spine = label_spine(spark, tables_dir, as_of=as_of, max_rows=max_rows)
     joined = _pit(spark, tables_dir, spine, ttl_days=view.ttl_days)
     if drop:
-        joined = fo.drop_incomplete(joined)
+        joined = fo.drop_incomplete(materialized(joined, "training_frame", "joined"))
     return joined.select("entity_id", "event_timestamp", "target", *view.features)
 
 
@@ -204,11 +207,12 @@ ONLINE_LOOKUP_SQL = (
 
 def leakage_audit(spark: SparkSession, tables_dir: str, shift_days: int = 1) -> DataFrame:
     """Join features at label time and ``shift_days`` earlier and report the counts; fails only
-    when a matched feature row is newer than its query time."""
-    spine = label_spine(spark, tables_dir, max_rows=0)
-    at_t = _pit(spark, tables_dir, spine)
+    when a matched feature row is newer than its query time. Each landing table is validated once."""
+    spine = materialized(label_spine(spark, tables_dir, max_rows=0), "leakage_audit", "spine")
+    rows = materialized(_served_features(spark, tables_dir), "leakage_audit", "features")
+    at_t = materialized(fo.point_in_time_join(spine, rows, spec.FEATURES), "leakage_audit", "joined")
     earlier_spine = spine.withColumn("event_timestamp", F.col("event_timestamp") - F.make_dt_interval(F.lit(shift_days)))
-    earlier = _pit(spark, tables_dir, earlier_spine)
+    earlier = materialized(fo.point_in_time_join(earlier_spine, rows, spec.FEATURES), "leakage_audit", "joined_earlier")
     miss = any_missing(spec.FEATURES)
     t_stats = at_t.agg(F.count(F.lit(1)).alias("spine_rows"),
                        F.count_if(miss).alias("missing_at_t"),

@@ -3,6 +3,7 @@
 Layout under the lake root::
 
     bronze/<dataset>/dt=<date>/run_id=<run>/    unvalidated extract, one directory per run
+    rejected/<dataset>/dt=<date>/run_id=<run>/  rows that broke a rule, with their violations
     silver/<dataset>/dt=<date>/run_id=<run>/    validated, typed, ordered by event_id
     reports/run_id=<run>/                       validation report (JSON)
     curated/features, curated/labels            append-only, first load wins, with lineage

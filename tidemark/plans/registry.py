@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import logging
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,6 +17,9 @@ REGISTRY_SCHEMA = ("model_name string, version string, run_id string, alias stri
                    "params string, metrics map<string,double>, created_at timestamp")
 
 
+log = logging.getLogger(__name__)
+
+
 class Registry:
     def __init__(self, spark: SparkSession, root: str):
         self.lake = Lake(spark, root)
@@ -38,11 +42,18 @@ class Registry:
         self.lake.append(self.spark.createDataFrame([row], REGISTRY_SCHEMA), "registry")
         return {"name": name, "version": version, "run_id": run_id, "path": path}
 
+    def entry(self, name: str, version: str):
+        """The latest record of a version, or None."""
+        rows = (self.entries().where((F.col("model_name") == name) & (F.col("version") == version))
+                .orderBy(F.col("created_at").desc()).limit(1).collect())
+        return rows[0] if rows else None
+
     def set_alias(self, name: str, version: str, alias: str) -> None:
-        entry = (self.entries().where((F.col("model_name") == name) & (F.col("version") == version))
-                 .orderBy(F.col("created_at").desc()).limit(1).collect()[0])
-        row = tuple(entry[c] for c in ("model_name", "version", "run_id")) + (alias,) + \
-            tuple(entry[c] for c in ("path", "fingerprint", "params", "metrics")) + (dt.datetime.now(dt.timezone.utc),)
+        """Point an alias at a version. A version whose model is kept elsewhere gets a record without a path."""
+        entry = self.entry(name, version)
+        known = entry.asDict() if entry else {"model_name": name, "version": version}
+        known |= {"alias": alias, "created_at": dt.datetime.now(dt.timezone.utc)}
+        row = tuple(known.get(column.split()[0]) for column in REGISTRY_SCHEMA.split(", "))
         self.lake.append(self.spark.createDataFrame([row], REGISTRY_SCHEMA), "registry")
 
     def by_alias(self, name: str, alias: str):
@@ -51,8 +62,8 @@ class Registry:
         return rows[0] if rows else None
 
     def load(self, name: str, alias: str, previous=None):
-        """Load the model behind an alias; if loading fails, keep ``previous`` (a loaded
-        (model, meta) pair) so a bad registry entry never stops scoring."""
+        """Load the model behind an alias as (model, meta). If loading fails, log it and keep ``previous``
+        (such a pair), so a bad registry entry never stops scoring; without one, the error is raised."""
         from pyspark.ml import PipelineModel
         entry = self.by_alias(name, alias)
         if entry is None:
@@ -60,5 +71,9 @@ class Registry:
         try:
             model = PipelineModel.load(entry["path"])
         except Exception:
+            if previous is None:
+                raise
+            log.warning("%s version %s failed to load; version %s stays", name, entry["version"], previous[1]["version"],
+                        exc_info=True)
             return previous
         return model, {"name": name, "version": entry["version"], "run_id": entry["run_id"]}

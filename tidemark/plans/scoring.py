@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +19,12 @@ LOG_SPLIT = "2026-02-16 00:00:00"
 
 
 def champion(spark: SparkSession, tables_dir: str, registry_root: str | None = None):
-    """Fit a tree on the training set, register it and make it the champion; returns the
-    loaded (model, metadata) of the champion alias."""
+    """The loaded (model, metadata) of the registry's champion. A registry without one gets its first:
+    a tree fitted on the training set."""
+    if registry_root is not None:
+        loaded = Registry(spark, registry_root).load(spec.MODEL_NAME, "champion")
+        if loaded is not None:
+            return loaded
     fit = fit_candidate(spark, tables_dir)
     registry = Registry(spark, registry_root or fit["folder"])
     meta = registry.register(fit["model"], spec.MODEL_NAME, fit["params"], fit["fingerprint"], {}, alias="candidate")
@@ -44,19 +50,20 @@ def entity_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
         "request_id", "entity_id", "trace_id", "requested_at")
 
 
-def batch_score_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def batch_score_rows(spark: SparkSession, tables_dir: str, registry_root: str | None = None) -> DataFrame:
     """Score every valid raw-feature request with the champion."""
-    model, meta = champion(spark, tables_dir)
+    model, meta = champion(spark, tables_dir, registry_root)
     return so.score_rows(raw_requests(spark, tables_dir), model, meta).select(
         "request_id", "prediction_id", "entity_id", "source", "model_name", "model_version", "probability",
         "prediction")
 
 
-def write_predictions(spark: SparkSession, scored: DataFrame, root: str) -> DataFrame:
+def write_predictions(spark: SparkSession, scored: DataFrame, root: str, latency_ms: float | None = None) -> DataFrame:
     """Log scored predictions idempotently, then emit one event per newly logged prediction
-    (the events are written only after the log write succeeded)."""
+    (the events are written only after the log write succeeded). ``latency_ms`` is how long the
+    batch took to score, which every request in it waited for."""
     log_path, events_path = f"{root}/prediction_log", f"{root}/prediction_events"
-    rows = so.log_rows(scored, created_at=F.col("requested_at"))
+    rows = so.log_rows(scored, F.col("requested_at"), F.lit(latency_ms).cast("double"))
     new = so.new_log_rows(rows, read_or_empty(spark, log_path, rows.schema))
     new.write.mode("append").parquet(log_path)
     logged = spark.read.parquet(log_path)
@@ -65,17 +72,17 @@ def write_predictions(spark: SparkSession, scored: DataFrame, root: str) -> Data
     return logged
 
 
-def batch_score_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
+def batch_score_entities(spark: SparkSession, tables_dir: str, registry_root: str | None = None) -> DataFrame:
     """Score requested entities from the latest online features; entities without complete
     features get ``no_features``. Scored predictions are logged, then published."""
-    model, meta = champion(spark, tables_dir)
+    model, meta = champion(spark, tables_dir, registry_root)
     snap = online_snapshot(spark, tables_dir)
     scored = so.score_entities(entity_requests(spark, tables_dir), snap, model, meta)
     root = work_dir(spark, "batch_score_entities")
-    path = f"{root}/scored"
+    path, began = f"{root}/scored", time.monotonic()
     scored.write.mode("overwrite").parquet(path)
     scored = spark.read.parquet(path)
-    write_predictions(spark, scored.where(F.col("outcome") == "scored"), root)
+    write_predictions(spark, scored.where(F.col("outcome") == "scored"), root, 1000 * (time.monotonic() - began))
     return scored.select("request_id", "entity_id", "source", "outcome", "probability", "prediction", "model_version")
 
 

@@ -12,7 +12,7 @@ from tidemark import spec
 from tidemark.operators import features as fo
 from tidemark.plans.common import DEFAULT_NOW, lit_ts, valid_features
 from tidemark.plans.lake import Lake
-from tidemark.session import work_dir
+from tidemark.session import materialized, work_dir
 from tidemark.sources.tables import read_table
 
 SNAPSHOT_COLS = ["entity_id", "event_id", "event_timestamp", "features"]
@@ -49,7 +49,8 @@ def backfill_range(rows: DataFrame, watermarks: DataFrame, requested_end) -> Dat
 def materialization_range(spark: SparkSession, tables_dir: str, first_day="2026-02-01", last_day="2026-03-08",
                           requested_end="2026-03-02 00:00:00", now=DEFAULT_NOW) -> DataFrame:
     """The event-time range each daily run must materialize, plus the backfill range."""
-    rows = valid_features(spark, tables_dir, now).select("event_timestamp", "ingested_at")
+    rows = materialized(valid_features(spark, tables_dir, now).select("event_timestamp", "ingested_at"),
+                        "materialization_range", "rows")
     per_run = run_ranges(rows, first_day, last_day)
     backfill = backfill_range(rows, read_table(spark, tables_dir, "curation_watermarks"), requested_end)
     return per_run.unionByName(backfill)
@@ -109,7 +110,7 @@ def online_backfill_job(spark: SparkSession, tables_dir: str, rows_per_window: i
                         requested_end="2026-03-02 00:00:00", now=DEFAULT_NOW) -> DataFrame:
     """Backfill the snapshot over the backfill range in equi-depth windows, stopping after the
     first window and resuming from the recorded progress."""
-    rows = valid_features(spark, tables_dir, now).select(*SNAPSHOT_COLS, "ingested_at")
+    rows = materialized(valid_features(spark, tables_dir, now).select(*SNAPSHOT_COLS, "ingested_at"), "online_backfill", "rows")
     rng = backfill_range(rows, read_table(spark, tables_dir, "curation_watermarks"), requested_end).collect()
     schema = "entity_id string, event_id string, event_timestamp timestamp"
     if not rng:
