@@ -104,3 +104,11 @@ def test_crowded_anchors_are_counted_window_by_window(spark):
     spans = lambda limit: {r.row_key: {k for s in r.ranges for k in range(s.start, s.end)}
                            for r in repeats.repeated_ranges(keyed, window=10, seed=4, limit=limit).collect()}
     assert spans(10) == spans(100_000) == {i: set(range(9, 9 + 20 - i % 5 - i % 7)) for i in range(60) if 20 - i % 5 - i % 7 >= 10}
+
+
+def test_windows_around_a_common_phrase_are_told_apart(spark):
+    # Texts made up for the test: 34 common words and a last one, chosen so that the windows' hashes agree in their low 40 bits.
+    pairs = [(550719, 3402338), (93086, 1496233), (397714, 3975519), (181816, 653291), (2720880, 3881558)]
+    common = " ".join(f"common{i}" for i in range(34))
+    keyed = spark.createDataFrame([(n, f"{common} other{n}") for pair in pairs for n in pair], "row_key long, text string")
+    assert [repeats.repeated_ranges(keyed, limit=limit).count() for limit in (100_000, 1)] == [0, 0]

@@ -2,9 +2,9 @@
 
 A window of 35 words is a repeat if its words also begin anywhere else. Winnowing gives each window an
 anchor, the least hash of its eight-word sequences, so equal windows have equal anchors at the same
-place. Neighbouring windows with a common anchor travel together: the anchor and a short hash of each
-extension, one row for the stretch. Where an anchor meets others, the extensions are compared in both
-directions, and only stretches as long as a window are kept and united to maximal ranges.
+place. Neighbouring windows with a common anchor travel together: the anchor and the 64-bit hash of each
+window, one row for the stretch. Where an anchor meets others, the windows' hashes are compared, and
+neighbouring windows that are repeated are united to maximal ranges.
 
 Stretches that are equal within a task's batch travel as one row with all their places, so a passage
 that very many documents share is a few rows per task. An anchor with very many different
@@ -29,9 +29,9 @@ WINDOW, SEED_WORDS = 35, 8
 #: An odd factor for rolling hashes and its inverse, both modulo 2**64.
 FACTOR = 0x9E3779B97F4A7C15
 INVERSE = pow(FACTOR, -1, 1 << 64)
-#: Bytes of a window's hash that travel beside the 64-bit hash of its anchor.
-SHORT = 5
 PLACE = np.dtype([("row", "<i8"), ("start", "<i4")])
+#: A window's hash travels whole: a common phrase is the anchor of millions of different windows.
+HASH = np.dtype("<i8")
 
 
 class WordHashes(dict):
@@ -102,7 +102,7 @@ def _binary_rows(data: np.ndarray, sizes: np.ndarray) -> pa.Array:
 
 
 def _seeds(rows: DataFrame, window: int, seed: int) -> DataFrame:
-    """Each distinct stretch of a batch: its anchor, its windows' short hashes and its places."""
+    """Each distinct stretch of a batch: its anchor, its windows' hashes and its places."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
@@ -120,10 +120,9 @@ def _seeds(rows: DataFrame, window: int, seed: int) -> DataFrame:
             new[1:] = (np.diff(anchor[order]) != 0) | (np.diff(content[order]) != 0)
             one = order[new]  # of each distinct stretch
             firsts = np.concatenate([[0], np.cumsum(counts)[:-1]])
-            short = windows.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :SHORT]
             taken = np.repeat(firsts[one], counts[one]) + _counting(counts[one])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(anchor[one].view(np.int64)), _binary_rows(short[taken], counts[one] * SHORT),
+                [pa.array(anchor[one].view(np.int64)), _binary_rows(windows[taken].view(HASH), counts[one] * HASH.itemsize),
                  _binary_rows(places[order], np.diff([*np.flatnonzero(new), len(order)]) * PLACE.itemsize)],
                 names=["anchor", "windows", "places"])
 
@@ -138,11 +137,9 @@ def _counting(sizes: np.ndarray) -> np.ndarray:
 
 def _windows(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Of stretches: the row and hash of each window, and its number within the stretch."""
-    data = b"".join(table.column("windows").to_pylist())
-    short = np.zeros((len(data) // SHORT, 8), dtype=np.uint8)
-    short[:, :SHORT] = np.frombuffer(data, dtype=np.uint8).reshape(-1, SHORT)
-    sizes = np.array([len(w) // SHORT for w in table.column("windows").to_pylist()])
-    return np.repeat(np.arange(len(sizes)), sizes), short.view("<i8").ravel(), _counting(sizes)
+    windows = table.column("windows").to_pylist()
+    sizes = np.array([len(w) // HASH.itemsize for w in windows])
+    return np.repeat(np.arange(len(sizes)), sizes), np.frombuffer(b"".join(windows), dtype=HASH), _counting(sizes)
 
 
 def _at_places(table: pa.Table, stretch: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
