@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, exact_dedup, jobs, mixing, simhash
+from tidemark.llm import bpe, exact_dedup, jobs, simhash
 from tidemark.session import materialized
 from tidemark.sources.tables import read_table
 
@@ -33,8 +33,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The mixture by target weights; documents drawn in several epochs appear once for each."""
-    return mixing.mix(docs, jobs.LEVELS, jobs.WEIGHTS).select(docs.columns)
+    """The mixture by target weights of tokens; documents drawn in several epochs appear once for each."""
+    return jobs.mixed_by_tokens(docs, docs.columns).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.llm import mixing, preferences, vectors
+from tidemark.llm import bpe, jobs, mixing, preferences, vectors
 
 LEVELS = {"lang": "lang", "source": "source"}
 
@@ -40,6 +40,16 @@ def test_mixtures_of_odd_documents(odd_docs, no_docs):
     assert mixing.mix(no_docs, LEVELS, {}).count() == 0
 
 
+def test_training_mixtures_are_budgeted_in_tokens(spark, small_tables):
+    corpus_pipeline = pytest.importorskip("corpus_pipeline")
+    docs = spark.read.parquet(f"{small_tables}/documents.parquet")
+    encoded = bpe.encode_documents(docs, jobs.vocabulary_path()).select("doc_id", "lang", "source", "n_tokens")
+    want = mixing.mix(encoded, jobs.LEVELS, jobs.WEIGHTS, tokens=F.col("n_tokens")).select("doc_id", "epoch", "n_tokens")
+    drawn = jobs.source_mixture(spark, small_tables).select("doc_id", "epoch", "tokens")
+    assert sorted(drawn.collect()) == sorted(want.collect())
+    assert sorted(corpus_pipeline.mix_sources(spark, docs, small_tables).select("doc_id").collect()) == sorted(want.select("doc_id").collect())
+
+
 def test_neighbours_reach_their_recall(spark):
     random = np.random.default_rng(3)
     data = random.normal(size=(3000, 24)).astype(np.float32)

@@ -128,6 +128,9 @@ class WordBpe(dict):
     def encode(self, text: bytes) -> bytes:
         return b"".join(map(self.__getitem__, text.split()))
 
+    def count(self, text: bytes) -> int:
+        return sum(map(len, map(self.__getitem__, text.split()))) // 4
+
     def decode(self, ids: bytes) -> str:
         return " ".join(map(self.strings.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
 
@@ -164,6 +167,20 @@ def encode_documents(docs: DataFrame, vocabulary_path: str, text: str = "text")
                                                  T.StructField("n_tokens", T.LongType())]))
 
 
+def count_tokens(docs: DataFrame, vocabulary_path: str, text: str = "text") -> DataFrame:
+    """Add ``n_tokens`` as ``encode_documents`` does, without the ids."""
+    vocabulary = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary_path))
+    rest = docs.drop("n_tokens")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe = shared_bpe(vocabulary.value)
+        for batch in pieces(batches, text):
+            counts = pa.array([bpe.count(t) for t in byte_texts(batch.column(text))], pa.int64())
+            yield pa.RecordBatch.from_arrays([*batch.columns, counts], names=[*batch.schema.names, "n_tokens"])
+
+    return rest.mapInArrow(count, T.StructType([*rest.schema, T.StructField("n_tokens", T.LongType())]))
+
+
 def decode_documents(encoded: DataFrame, vocabulary_path: str, ids: str = "token_ids") -> DataFrame:
     """Add ``decoded``: the vocabulary's strings of ``token_ids``, separated by single spaces, special
     tokens included. Null ids decode to an empty text."""

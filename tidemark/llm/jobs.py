@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import bpe, exact_dedup, mixing, repeats, secrets, simhash, token_counts, toxicity, vectors
+from tidemark.session import materialized
 from tidemark.sources.tables import read_table
 
 TOXIC_FROM = 0.7
@@ -64,11 +65,17 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exact_dedup.copy_groups(read_table(spark, tables_dir, "documents")).drop("text_key")
 
 
+def mixed_by_tokens(docs: DataFrame, kept: list[str]) -> DataFrame:
+    """The training mixture of ``docs``, budgeted in tokens of the vocabulary: the columns ``kept``,
+    ``n_tokens`` and ``epoch``. A mixture reads its rows several times, so they are counted once and written."""
+    counted = materialized(bpe.count_tokens(docs, vocabulary_path()).select(*kept, "n_tokens"), "mixing", "counted")
+    return mixing.mix(counted, LEVELS, WEIGHTS, tokens=F.col("n_tokens"))
+
+
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The documents drawn for the training mixture, once for each epoch, with their words."""
-    docs = read_table(spark, tables_dir, "documents")
-    return mixing.mix(docs, LEVELS, WEIGHTS).select("doc_id", F.expr(LEVELS["domain"]).alias("domain"), "lang", "source", "epoch",
-                                                    mixing.words().alias("tokens"))
+    """The documents drawn for the training mixture, once for each epoch, with their tokens."""
+    drawn = mixed_by_tokens(read_table(spark, tables_dir, "documents"), ["doc_id", "lang", "source"])
+    return drawn.select("doc_id", F.expr(LEVELS["domain"]).alias("domain"), "lang", "source", "epoch", F.col("n_tokens").alias("tokens"))
 
 
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
