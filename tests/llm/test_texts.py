@@ -82,3 +82,12 @@ def test_toxic_documents_are_told_apart(spark, odd_docs, no_docs):
     assert toxicity.score_documents(odd_docs, model).where("toxicity between 0 and 0.69").count() == odd_docs.count()
     unlabelled = toxicity.fit(no_docs, labels)
     assert unlabelled.words == {} and toxicity.score_documents(no_docs, unlabelled).count() == 0
+
+
+def test_a_rare_language_has_toxic_words_of_its_own(spark):
+    # Insults and prose are made up for the test: 24 of 2,691 toxic texts are in the rare language.
+    text = lambda i, insult, prose: " ".join([insult] * (insult != "") + [prose + chr(97 + (i * 7 + k * k) % 26) for k in range(20)] + [f"number{i}"])
+    docs = [(i, text(i, "dunderhead" if i % 3 == 0 else "", "plain"), int(i % 3 == 0)) for i in range(8000)]
+    docs += [(i, text(i, "sukkelaar" if i % 10 == 0 else "", "gewoon"), int(i % 10 == 0)) for i in range(8000, 8240)]
+    frame = spark.createDataFrame(docs, "doc_id long, text string, toxic int")
+    assert {b"dunderhead", b"sukkelaar"} <= set(toxicity.fit(frame.select("doc_id", "text"), frame.select("doc_id", "toxic")).words)

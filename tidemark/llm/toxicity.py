@@ -146,13 +146,13 @@ def _word_counts(docs: DataFrame, words: frozenset[bytes] | None = None) -> Data
 
 
 def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000, max_words: int = 5_000,
-        min_count: int = 5, min_share: float = 0.01, prior_share: float = 0.03, min_z: float = 3.0, min_log_odds: float = 4.0) -> ToxicityModel:
+        min_count: int = 5, prior_share: float = 0.03, min_z: float = 3.0, min_log_odds: float = 4.0) -> ToxicityModel:
     """Learn a model from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic 0/1; other values are
     left out; a document with both labels is toxic).
 
-    Copies of a labelled text count once. A word is kept if it is in ``min_count`` toxic texts and in
-    ``min_share`` of them, and its log-odds reach ``min_log_odds`` and lie ``min_z`` standard deviations
-    above zero. The prior weighs ``prior_share`` of the labelled words. Without toxic documents the model
+    Copies of a labelled text count once. A word is kept if it is in ``min_count`` toxic texts, however
+    many there are in other languages, and its log-odds reach ``min_log_odds`` and lie ``min_z`` standard
+    deviations above zero. The prior weighs ``prior_share`` of the labelled words. Without toxic documents the model
     knows no word.
     """
     texts = docs.select("doc_id", "text")
@@ -166,9 +166,8 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000, max_word
         return ToxicityModel({}, 0.0, share, 1.0)
     labelled = texts.join(F.broadcast(docs.sparkSession.createDataFrame(chosen, sample.schema)), "doc_id")
 
-    least = max(min_count, min_share * sum(row.toxic for row in chosen))
     ratio = F.col("toxic") / (F.col("toxic") + F.col("clean") + 1)
-    counted = (_word_counts(labelled).where((F.col("toxic") >= least) | (F.length("word") == 0))
+    counted = (_word_counts(labelled).where((F.col("toxic") >= min_count) | (F.length("word") == 0))
                .orderBy(F.length("word") > 0, ratio.desc(), F.col("toxic").desc(), "word").limit(max_words + 1).collect())
     in_toxic, in_clean = counted[0].toxic, counted[0].clean
     prior_words = prior_share * (in_toxic + in_clean)
