@@ -112,3 +112,12 @@ def test_windows_around_a_common_phrase_are_told_apart(spark):
     common = " ".join(f"common{i}" for i in range(34))
     keyed = spark.createDataFrame([(n, f"{common} other{n}") for pair in pairs for n in pair], "row_key long, text string")
     assert [repeats.repeated_ranges(keyed, limit=limit).count() for limit in (100_000, 1)] == [0, 0]
+
+
+def test_one_row_of_each_near_group_stays_whatever_the_ids(spark, no_docs):
+    # Texts made up for the test; spaces make near copies of them that aren't equal.
+    river, market, tower = (" ".join(f"{name}{i}" for i in range(40)) for name in ("river", "market", "tower"))
+    rows = [(1, river), (1, river + " "), (2, river + "  "), (1, market), (None, market + " "), (None, tower), (None, tower + " "), (None, tower)]
+    kept = simhash.without_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.text.strip(), r.doc_id) for r in kept) == [(market, 1), (river, 1), (tower, None)]
+    assert simhash.without_near_copies(no_docs).count() == 0

@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -185,6 +185,14 @@ def near_links(prints: DataFrame, distance: int = MAX_DISTANCE, limit: int = 20_
     return links.union(_compare(again.withColumn("part", part), ["anchor", "part"], distance, None).select("a", "b"))
 
 
+def _rooted(rows: DataFrame, first: Column, distance: int) -> DataFrame:
+    """Each distinct fingerprint of ``rows`` with the least ``first`` of its rows and the ``root`` of its group."""
+    prints = rows.groupBy("simhash").agg(F.min(first).alias("first"))
+    roots = components(near_links(prints.select("simhash"), distance))
+    return prints.join(roots, prints.simhash == roots.node, "left").select(
+        "simhash", "first", F.coalesce("root", "simhash").alias("root"))
+
+
 def near_copies(docs: DataFrame, words: int = 3, distance: int = MAX_DISTANCE) -> DataFrame:
     """The near-duplicate group of each row of ``docs`` (doc_id, text).
 
@@ -193,11 +201,21 @@ def near_copies(docs: DataFrame, words: int = 3, distance: int = MAX_DISTANCE) -
     linked like any other. Null ids count only where a group has no other.
     """
     rows = materialized(add_fingerprints(docs.select("doc_id", "text"), words=words), "simhash", "fingerprints")
-    prints = rows.groupBy("simhash").agg(F.min("doc_id").alias("first"))
-    roots = components(near_links(prints.select("simhash"), distance))
-    joined = prints.join(roots, prints.simhash == roots.node, "left").select(
-        "simhash", "first", F.coalesce("root", "simhash").alias("root"))
+    joined = _rooted(rows, F.col("doc_id"), distance)
     lowest = joined.groupBy("root").agg(F.min("first").alias("component_id"))
     named = joined.join(lowest, "root").select("simhash", "component_id")
     return rows.join(named, "simhash").select(
         "doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def without_near_copies(docs: DataFrame, words: int = 3, distance: int = MAX_DISTANCE) -> DataFrame:
+    """One row of ``docs`` (doc_id, text, any others) of each near-duplicate group: that with the smallest
+    doc_id. The text's hash tells rows that repeat an id apart; null ids come after all others."""
+    hashed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+    rows = materialized(add_fingerprints(hashed, words=words), "simhash", "fingerprints")
+    first = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
+    kept = (_rooted(rows, first, distance).groupBy("root").agg(F.min("first").alias("first"))
+            .select(F.col("first.doc_id").alias("kept_id"), F.col("first.text_key").alias("kept_key")))
+    copy = F.row_number().over(Window.partitionBy("kept_id", "kept_key").orderBy("kept_id"))
+    joined = docs.join(kept, docs.doc_id.eqNullSafe(F.col("kept_id")) & (F.xxhash64(docs.text) == F.col("kept_key")))
+    return joined.withColumn("kept_copy", copy).where("kept_copy = 1").select(*(docs[c] for c in docs.columns))
