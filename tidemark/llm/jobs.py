@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, exact_dedup, mixing, repeats, secrets, simhash, token_counts, toxicity, vectors
+from tidemark.llm import (bpe, collocations, exact_dedup, line_dedup, mixing, repeats, secrets, simhash, token_counts, toxicity,
+                          vectors, whitening)
 from tidemark.session import materialized
 from tidemark.sources.tables import read_table
 
@@ -93,3 +94,20 @@ def context_limits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents and tokens that fit each context limit, by encoded length."""
     encoded = bpe.encode_documents(read_table(spark, tables_dir, "documents").select("text"), vocabulary_path())
     return token_counts.limit_table(token_counts.length_histogram(encoded))
+
+
+def word_collocations(spark: SparkSession, tables_dir: str, top: int = 2000) -> DataFrame:
+    """The phrases of each language whose words most prefer each other's company."""
+    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
+    found = collocations.collocations(read_table(spark, tables_dir, "documents")).withColumn("rank", F.row_number().over(best))
+    return found.where(F.col("rank") <= top).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
+def shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without the lines that many documents share."""
+    return line_dedup.line_report(read_table(spark, tables_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding along the four directions in which embeddings differ most, with equal variance."""
+    return whitening.whiten(read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding"))
