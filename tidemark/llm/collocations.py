@@ -19,6 +19,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -145,7 +146,7 @@ def _longer(encoded: DataFrame, trie: PhraseTrie, length: int, held: int = 2_000
         keys, counts = [], []
         for batch in batches:
             for ids in batch.column("ids").to_pylist():
-                states = _states(np.frombuffer(ids, dtype="<i4"), base, check, length).astype(np.int64)
+                states = _states(np.frombuffer(zstandard.decompress(ids), dtype="<i4"), base, check, length).astype(np.int64)
                 both = np.flatnonzero((states[:-1] > 0) & (states[1:] > 0))
                 accepting, state_of = np.unique(states[both] << 32 | states[both + 1], return_inverse=True)
                 keys.append(accepting)
@@ -210,7 +211,7 @@ def collocations(docs: DataFrame, min_count: int = 100, longest: int = 5, same_s
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, found in _by_language(batches):
             ids = np.fromiter(map(shared.value.get(lang, {}).get, found, repeat(0)), dtype="<i4", count=len(found))
-            yield pa.RecordBatch.from_arrays([pa.array([ids.tobytes()], pa.binary())], names=["ids"])
+            yield pa.RecordBatch.from_arrays([pa.array([zstandard.compress(ids.tobytes(), 1)], pa.binary())], names=["ids"])
 
     encoded = materialized(docs.mapInArrow(encode, "ids binary"), "collocations", "encoded") if rows and longest > 1 else None
     for length in range(1, longest if rows else 1):
