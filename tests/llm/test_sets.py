@@ -21,6 +21,36 @@ def test_shortages_go_to_siblings_before_others(spark):
     assert given(9000.0) == pytest.approx({"a": 50, "b": 2000, "c": 40, "d": 60})
 
 
+def plain_budgets(leaves, weight, total, epochs):
+    """Share ``total`` out over {(domain, source): tokens}, one unit of weight at a time."""
+
+    def share(nodes, total):  # nodes: {name: (weight, supply)}
+        given = dict.fromkeys(nodes, 0.0)
+        while total > 1e-9 and (open_ := [n for n, (w, supply) in nodes.items() if w > 0 and supply - given[n] > 1e-9]):
+            weights = sum(nodes[n][0] for n in open_)
+            step = min(total / weights, *((nodes[n][1] - given[n]) / nodes[n][0] for n in open_))
+            for n in open_:
+                given[n] += step * nodes[n][0]
+            total -= step * weights
+        return given
+
+    children = defaultdict(dict)
+    for (domain, source), tokens in leaves.items():
+        children[domain][source] = (weight(source), tokens * epochs)
+    parents = {d: (weight(d), sum(supply for w, supply in own.values() if w > 0)) for d, own in children.items()}
+    return {(d, s): b for d, given in share(parents, total).items() for s, b in share(children[d], given).items() if weight(d) * weight(s) > 0}
+
+
+@pytest.mark.parametrize("total", [200, 1500, 90_000])
+def test_leaves_without_weight_supply_nothing(spark, total):
+    leaves = {("en", "a"): 10, ("en", "z0"): 5000, ("fr", "b"): 700, ("fr", "c"): 300, ("de0", "d"): 900, ("es", "z0"): 50}
+    weight = lambda name: 0 if name.endswith("0") else ord(name[0]) - 95
+    table = spark.createDataFrame([(*names, tokens) for names, tokens in leaves.items()], "domain string, source string, tokens long")
+    weights = {name: f"if({name} LIKE '%0', 0, ascii({name}) - 95)" for name in ("domain", "source")}
+    got = {(r.domain, r.source): r.budget for r in mixing.leaf_budgets(table, ["domain", "source"], weights, total, 2).collect()}
+    assert got == pytest.approx(plain_budgets(leaves, weight, total, 2))
+
+
 def test_a_mixture_draws_whole_epochs_and_a_prefix(spark):
     docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("w w w w w").alias("text"), F.lit("en").alias("lang"),
                                     F.when(F.col("id") < 500, "small").otherwise("large").alias("source"))
@@ -106,3 +136,16 @@ def test_the_pipeline_keeps_its_promises(spark, tables):
             assert result.select("doc_id").distinct().count() == result.count() <= docs.count()
         docs = result
     assert docs.where("octet_length(token_ids) <> 4 * n_tokens").count() == 0
+
+
+def test_stages_keep_odd_documents_and_clashing_columns(spark, small_tables, odd_docs, no_docs):
+    corpus_pipeline = pytest.importorskip("corpus_pipeline")
+    names = ("toxicity", "kept_id", "text_key", "epoch", "n_tokens", "mix_tokens")
+    for docs in (odd_docs, no_docs):
+        docs = docs.select("*", *(F.lit(f"given {name}").alias(name) for name in names))
+        for name, stage in corpus_pipeline.STAGES[:-1]:
+            result = stage(spark, docs, small_tables)
+            assert result.columns == docs.columns, name
+            rows = result.collect()
+            assert bool(rows) == (docs.columns == result.columns and not docs.isEmpty()), name
+            assert all(r[c] == f"given {c}" for r in rows for c in names), name

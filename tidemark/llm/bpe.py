@@ -12,11 +12,12 @@ is fixed by the tokenizer, not by the data.
 from __future__ import annotations
 
 import functools
-import heapq
 import json
 import re
+import struct
 import unicodedata
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -62,83 +63,111 @@ class WordBpe(dict):
         characters = byte_characters()
         self.inner = [vocabulary[c] for c in characters]
         self.final = [vocabulary[c + WORD_END] for c in characters]
+        #: The rank of each pair of bytes within a word, and at its end.
+        self.inner_ranks, self.final_ranks = ([self.ranks.get(left << ID_BITS | right) for left in self.inner for right in last]
+                                              for last in (self.inner, self.final))
         self.splitter = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
 
-    def merge(self, ids: list[int]) -> list[int]:
-        """Merge the symbols of one word, lowest rank first."""
-        rank_of, size = self.ranks.get, len(ids)
+    @staticmethod
+    def packed(ids: list[int]) -> bytes:
+        """What is remembered of some ids."""
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    #: Adds up what is remembered of several words.
+    joined = staticmethod(b"".join)
+
+    def merge(self, word: bytes) -> list[int]:
+        """The symbols of one word, merged lowest rank first."""
+        inner, size = self.inner, len(word)
+        ids = [inner[b] for b in word]
+        ids[-1] = self.final[word[-1]]
+        if size == 1:
+            return ids
+        inner_ranks, rank_of, merged_ids = self.inner_ranks, self.ranks.get, self.merged
+        pair_ranks = [inner_ranks[left << 8 | right] for left, right in zip(word, word[1:])]
+        pair_ranks[-1] = self.final_ranks[word[-2] << 8 | word[-1]]
         bits = size.bit_length()
-        pair_ranks = [rank_of(left << ID_BITS | right) for left, right in zip(ids, ids[1:])] + [None]
+        mask = (1 << bits) - 1
         queue = [rank << bits | at for at, rank in enumerate(pair_ranks) if rank is not None]
         if not queue:
             return ids
-        heapq.heapify(queue)
+        pair_ranks.append(None)
+        heapify(queue)
         before, after = list(range(-1, size)), list(range(1, size + 1))
         while queue:
-            entry = heapq.heappop(queue)
-            at, rank = entry & ((1 << bits) - 1), entry >> bits
+            entry = heappop(queue)
+            at, rank = entry & mask, entry >> bits
             if pair_ranks[at] != rank:
                 continue  # stale: one of the two symbols has merged since
             right = after[at]
-            merged = ids[at] = self.merged[rank]
+            merged = ids[at] = merged_ids[rank]
             following = after[at] = after[right]
             ids[right], pair_ranks[right], pair_ranks[at] = -1, None, None
             if following < size:
                 before[following] = at
                 rank = pair_ranks[at] = rank_of(merged << ID_BITS | ids[following])
                 if rank is not None:
-                    heapq.heappush(queue, rank << bits | at)
+                    heappush(queue, rank << bits | at)
             left = before[at]
             if left >= 0:
                 rank = pair_ranks[left] = rank_of(ids[left] << ID_BITS | merged)
                 if rank is not None:
-                    heapq.heappush(queue, rank << bits | left)
+                    heappush(queue, rank << bits | left)
         return [i for i in ids if i >= 0]
 
-    def keep(self, key: bytes, ids: bytes) -> bytes:
+    def keep(self, key: bytes, ids):
         if len(self) >= self.remember:
             self.clear()
         if len(key) <= 64:
             self[key] = ids
         return ids
 
-    def word_ids(self, word: str) -> bytes:
-        data = word.encode("utf-8")
-        if (known := self.get(data)) is not None:
-            return known
-        ids = [self.inner[b] for b in data]
-        ids[-1] = self.final[data[-1]]
-        return self.keep(data, np.array(self.merge(ids), dtype="<u4").tobytes())
+    def word_ids(self, word: bytes):
+        known = self.get(word)
+        return self.keep(word, self.packed(self.merge(word))) if known is None else known
 
-    def chunk_ids(self, chunk: str) -> bytes:
+    def chunk_ids(self, chunk: str):
         if self.splitter and "<" in chunk:
             parts = self.splitter.split(chunk)
             if len(parts) > 1:
-                return b"".join(self.special[p].to_bytes(4, "little") if p in self.special else self.chunk_ids(p)
-                                for p in parts if p)
+                return self.joined([self.packed([self.special[p]]) if p in self.special else self.chunk_ids(p) for p in parts if p])
         if chunk.isascii():
             chunk = chunk.lower()
         else:  # letter by letter, as lower-casing a whole text treats a final sigma differently
             chunk = "".join(map(str.lower, unicodedata.normalize("NFC", chunk)))
-        return b"".join(map(self.word_ids, WORDS.findall(chunk)))
+        return self.joined([self.word_ids(word.encode("utf-8")) for word in WORDS.findall(chunk)])
 
-    def __missing__(self, chunk: bytes) -> bytes:
-        return self.keep(chunk, self.chunk_ids(chunk.decode("utf-8", "replace")))
+    def __missing__(self, chunk: bytes):
+        word = chunk.rstrip(b".,;:!?")
+        if not word.isalpha():  # of bytes: A to Z only
+            return self.keep(chunk, self.chunk_ids(chunk.decode("utf-8", "replace")))
+        ids = self.word_ids(word.lower())
+        return self.keep(chunk, self.joined([ids, self.word_ids(chunk[len(word):])]) if len(word) < len(chunk) else ids)
 
     def encode(self, text: bytes) -> bytes:
         return b"".join(map(self.__getitem__, text.split()))
 
-    def count(self, text: bytes) -> int:
-        return sum(map(len, map(self.__getitem__, text.split()))) // 4
-
     def decode(self, ids: bytes) -> str:
         return " ".join(map(self.strings.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
 
 
+class WordTokens(WordBpe):
+    """Only the number of tokens of each chunk, which takes less room, so that more chunks are remembered."""
+
+    packed = staticmethod(len)
+    joined = staticmethod(sum)
+
+    def __init__(self, vocabulary_json: str, remember: int = 2_000_000):
+        super().__init__(vocabulary_json, remember)
+
+    def count(self, text: bytes) -> int:
+        return sum(map(self.__getitem__, text.split()))
+
+
 @functools.lru_cache(maxsize=1)
-def shared_bpe(vocabulary_json: str) -> WordBpe:
+def shared_bpe(vocabulary_json: str, kind: type[WordBpe] = WordBpe) -> WordBpe:
     """One encoder for each Python worker, so its memory of words serves all tasks that run there."""
-    return WordBpe(vocabulary_json)
+    return kind(vocabulary_json)
 
 
 def read_vocabulary(path: str) -> str:
@@ -173,7 +202,7 @@ def count_tokens(docs: DataFrame, vocabulary_path: str, text: str = "text") -> D
     rest = docs.drop("n_tokens")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = shared_bpe(vocabulary.value)
+        bpe = shared_bpe(vocabulary.value, WordTokens)
         for batch in pieces(batches, text):
             counts = pa.array([bpe.count(t) for t in byte_texts(batch.column(text))], pa.int64())
             yield pa.RecordBatch.from_arrays([*batch.columns, counts], names=[*batch.schema.names, "n_tokens"])

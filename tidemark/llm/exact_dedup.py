@@ -105,6 +105,7 @@ def copy_groups(docs: DataFrame, block_bytes: int = 16_384) -> DataFrame:
 def without_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` (doc_id, text, any others) that ``copy_groups`` keeps: one of each group."""
     kept = (copy_groups(docs).where("kept").select(F.col("doc_id").alias("kept_id"), F.col("text_key").alias("kept_key")))
-    copy = F.row_number().over(Window.partitionBy("kept_id", "kept_key").orderBy("kept_id"))
-    joined = docs.join(kept, docs.doc_id.eqNullSafe(F.col("kept_id")) & (F.xxhash64(docs.text) == F.col("kept_key")))
-    return joined.withColumn("kept_copy", copy).where("kept_copy = 1").select(*(docs[c] for c in docs.columns))
+    joined = docs.join(kept, docs.doc_id.eqNullSafe(kept.kept_id) & (F.xxhash64(docs.text) == kept.kept_key))
+    copy = F.row_number().over(Window.partitionBy(kept.kept_id, kept.kept_key).orderBy(kept.kept_id))
+    ranked = joined.select(F.struct(*(docs[c] for c in docs.columns)).alias("doc"), copy.alias("copy"))
+    return ranked.where("copy = 1").select("doc.*")

@@ -92,8 +92,8 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def context_limits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents and tokens that fit each context limit, by encoded length."""
-    encoded = bpe.encode_documents(read_table(spark, tables_dir, "documents").select("text"), vocabulary_path())
-    return token_counts.limit_table(token_counts.length_histogram(encoded))
+    counted = bpe.count_tokens(read_table(spark, tables_dir, "documents").select("text"), vocabulary_path())
+    return token_counts.limit_table(token_counts.length_histogram(counted))
 
 
 def word_collocations(spark: SparkSession, tables_dir: str, top: int = 2000) -> DataFrame:

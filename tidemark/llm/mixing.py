@@ -42,11 +42,14 @@ def shared_out(nodes: DataFrame, parent: list[str]) -> DataFrame:
 
 
 def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[str, str], total: float, max_epochs: int) -> DataFrame:
-    """The token budget of each leaf: ``leaves`` (the levels, tokens) with ``budget`` added."""
+    """The token budget of each leaf: ``leaves`` (the levels, tokens) with ``budget`` added. A leaf that has weight 0
+    itself or lies under such a node can't be drawn, so it adds nothing to its parents' supplies and is left out."""
+    for level in levels:
+        leaves = leaves.where(F.expr(weights.get(level, "1")) > 0)
     budgets = None
     for depth, level in enumerate(levels, start=1):
         nodes = (leaves.groupBy(*levels[:depth]).agg((F.sum("tokens") * max_epochs).cast("double").alias("supply"))
-                 .withColumn("weight", F.expr(weights.get(level, "1")).cast("double")).where("weight > 0"))
+                 .withColumn("weight", F.expr(weights.get(level, "1")).cast("double")))
         nodes = nodes.withColumn("budget", F.lit(float(total))) if budgets is None else nodes.join(budgets, levels[:depth - 1])
         budgets = shared_out(nodes, levels[:depth - 1]).select(*levels[:depth], F.col("given").alias("budget"))
     return leaves.join(budgets, levels)
@@ -72,7 +75,7 @@ def mix(docs: DataFrame, levels: dict[str, str], weights: dict[str, str], total_
     leaves = materialized(leaf_budgets(leaves, names, weights, total_tokens, max_epochs).select(
         *names, epochs.alias("mix_epochs"), (budget - epochs * F.col("tokens")).alias("mix_rest")), "mixing", "budgets")
 
-    place = F.xxhash64(F.lit(seed), F.col("mix_epochs"), F.col("doc_id"))
+    place = F.xxhash64(F.lit(seed), F.col("mix_epochs"), F.col("doc_id"), F.col("mix_tokens"))  # ids may repeat or be null
     drawn = (measured.join(leaves, names).withColumn("mix_place", place)
              .withColumn("mix_slice", F.shiftrightunsigned("mix_place", 52).cast("int")))
     before = F.coalesce(F.sum("sum").over(Window.partitionBy(*names).orderBy("mix_slice")

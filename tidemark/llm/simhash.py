@@ -216,6 +216,7 @@ def without_near_copies(docs: DataFrame, words: int = 3, distance: int = MAX_DIS
     first = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
     kept = (_rooted(rows, first, distance).groupBy("root").agg(F.min("first").alias("first"))
             .select(F.col("first.doc_id").alias("kept_id"), F.col("first.text_key").alias("kept_key")))
-    copy = F.row_number().over(Window.partitionBy("kept_id", "kept_key").orderBy("kept_id"))
-    joined = docs.join(kept, docs.doc_id.eqNullSafe(F.col("kept_id")) & (F.xxhash64(docs.text) == F.col("kept_key")))
-    return joined.withColumn("kept_copy", copy).where("kept_copy = 1").select(*(docs[c] for c in docs.columns))
+    joined = docs.join(kept, docs.doc_id.eqNullSafe(kept.kept_id) & (F.xxhash64(docs.text) == kept.kept_key))
+    copy = F.row_number().over(Window.partitionBy(kept.kept_id, kept.kept_key).orderBy(kept.kept_id))
+    ranked = joined.select(F.struct(*(docs[c] for c in docs.columns)).alias("doc"), copy.alias("copy"))
+    return ranked.where("copy = 1").select("doc.*")

@@ -6,8 +6,8 @@ All other words share one slightly negative score. A linear scan over a document
 maximal segment (no extension or cut of it scores higher), and extreme-value statistics of clean
 documents turn the segments' scores into one probability per document.
 
-Fitting reads at most ``max_labelled`` labelled documents and keeps at most ``max_words`` words, so
-the model has a fixed size; the prior counts the words of all documents.
+Fitting reads at most ``max_labelled`` labelled documents, whose words bound the model's size; the prior
+counts the words of all documents.
 """
 
 from __future__ import annotations
@@ -145,8 +145,8 @@ def _word_counts(docs: DataFrame, words: frozenset[bytes] | None = None) -> Data
             .agg(total(1).alias("toxic"), total(0).alias("clean"), F.sum("n").alias("all")))
 
 
-def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000, max_words: int = 5_000,
-        min_count: int = 5, prior_share: float = 0.03, min_z: float = 3.0, min_log_odds: float = 4.0) -> ToxicityModel:
+def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000, min_count: int = 5, prior_share: float = 0.03,
+        min_z: float = 3.0, min_log_odds: float = 4.0) -> ToxicityModel:
     """Learn a model from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic 0/1; other values are
     left out; a document with both labels is toxic).
 
@@ -166,9 +166,9 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000, max_word
         return ToxicityModel({}, 0.0, share, 1.0)
     labelled = texts.join(F.broadcast(docs.sparkSession.createDataFrame(chosen, sample.schema)), "doc_id")
 
-    ratio = F.col("toxic") / (F.col("toxic") + F.col("clean") + 1)
+    # All words of min_count toxic texts are tested; the labelled sample bounds how many there are.
     counted = (_word_counts(labelled).where((F.col("toxic") >= min_count) | (F.length("word") == 0))
-               .orderBy(F.length("word") > 0, ratio.desc(), F.col("toxic").desc(), "word").limit(max_words + 1).collect())
+               .orderBy("word").collect())
     in_toxic, in_clean = counted[0].toxic, counted[0].clean
     prior_words = prior_share * (in_toxic + in_clean)
     candidates = {bytes(row.word): (row.toxic, row.clean) for row in counted[1:]}
