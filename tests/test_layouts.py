@@ -36,10 +36,10 @@ def folder_tables(spark, small_tables, tmp_path_factory):
     return str(root)
 
 
-@pytest.mark.parametrize("job", [streams.ingest_stream, streams.event_rates_stream, streams.stream_materialize])
+@pytest.mark.parametrize("job", [streams.ingest_stream, streams.event_rates_stream, streams.stream_materialize, streams.stream_late_labels])
 def test_streams_read_a_folder_of_files_like_one_file(spark, small_tables, folder_tables, job):
     one, several = job(spark, small_tables), job(spark, folder_tables)
-    steady = [c for c, t in one.dtypes if t not in ("timestamp",) and not t.startswith("map") and c not in ("kafka_partition", "kafka_offset")]
+    steady = [c for c, t in one.dtypes if t not in ("timestamp",) and not t.startswith("map")]
     assert one.count() > 0 and sorted(map(str, one.select(steady).collect())) == sorted(map(str, several.select(steady).collect()))
 
 

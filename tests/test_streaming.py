@@ -1,6 +1,7 @@
 """Streaming jobs equal their batch counterparts, whatever the micro-batch boundaries, and
 restarts or replays add nothing."""
 
+import datetime as dt
 import os
 import re
 import tempfile
@@ -8,12 +9,18 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.plans import curation_steps, ingest
+from tidemark import spec
+from tidemark.plans import ingest
+from tidemark.plans.common import valid_features, valid_labels
+from tidemark.plans.lake import Lake
 from tidemark.sources.tables import read_table
 from tidemark.streaming import curation as sc
 from tidemark.streaming import ingest as si
 from tidemark.streaming import rates as sr
-from tidemark.streaming.sources import message_stream, table_stream
+from tidemark.streaming.sources import MESSAGE_SCHEMA, message_stream, table_stream
+from tidemark.streaming.state import StateTable, bucket_of
+
+from helpers import label_payload
 
 
 def segments(df, order, rows):
@@ -45,11 +52,11 @@ def test_stream_ingest_equals_batch_and_replay_adds_nothing(spark, small_tables,
     want = sorted(tuple(r) for r in ingest.ingest_outcome_rows(spark, small_tables).select(*cols).collect())
     assert got == want
     landed = si.landing(spark, root, "detector.features.v1").count() + si.landing(spark, root, "detector.labels.v1").count()
-    dlq = spark.read.parquet(f"{root}/dead_letters").count()
+    dlq = si.dead_letters(spark, root).count()
     si.start_ingest(message_stream(spark, path=log_segments), root, f"{root}/ck2")
     assert si.landing(spark, root, "detector.features.v1").count() + \
         si.landing(spark, root, "detector.labels.v1").count() == landed
-    assert spark.read.parquet(f"{root}/dead_letters").count() == dlq
+    assert si.dead_letters(spark, root).count() == dlq
     assert si.ingest_log(spark, root).count() == len(want)
     feats = si.landing(spark, root, "detector.features.v1")
     assert feats.select("event_id").distinct().count() == feats.count()
@@ -78,15 +85,83 @@ def test_stream_rates_equal_batch_counts(spark, small_tables, log_segments):
     assert got == want
 
 
-def test_late_labels_stream_equals_batch(spark, small_tables):
-    f = segments(read_table(spark, small_tables, "feature_landing"), ["ingested_at"], 150)
-    lab = segments(read_table(spark, small_tables, "label_landing"), ["ingested_at"], 100)
+def first_landed(rows, valid):
+    """The first valid row of each entity by arrival, then event id."""
+    found = {}
+    for r in sorted((r for r in rows if r["event_id"] in valid), key=lambda r: (r["ingested_at"], r["event_id"])):
+        found.setdefault(r["entity_id"], r)
+    return found
+
+
+@pytest.mark.parametrize("order", ["ingested_at", "event_id"])
+def test_late_labels_pair_what_landed_first(spark, small_tables, order):
+    """Also where the files don't come in the order in which their rows landed."""
+    tables = {name: read_table(spark, small_tables, name) for name in ("feature_landing", "label_landing")}
+    f, lab = segments(tables["feature_landing"], [order], 150), segments(tables["label_landing"], [order], 100)
     root = tempfile.mkdtemp(prefix="late-")
     events = sc.landed_events(table_stream(spark, f, sc.FEATURE_LANDING_SCHEMA),
                               table_stream(spark, lab, sc.LABEL_LANDING_SCHEMA))
+    sc.start_late_labels(events, f"{root}/state", f"{root}/ck", stop_after_batches=2)
     sc.start_late_labels(events, f"{root}/state", f"{root}/ck")
-    got = sorted(tuple(r) for r in spark.read.parquet(f"{root}/state/records")
-                 .select("entity_id", "feature_event_id", "label_event_id", "target").collect())
-    want = sorted(tuple(r) for r in curation_steps.new_training_records(spark, small_tables, split="1970-01-02")
-                  .select("entity_id", "feature_event_id", "label_event_id", "target").collect())
-    assert got == want
+    got = sorted(tuple(r) for r in sc.late_label_records(spark, f"{root}/state").collect())
+    features = first_landed(tables["feature_landing"].collect(), {r["event_id"] for r in valid_features(spark, small_tables).collect()})
+    labels = first_landed(tables["label_landing"].collect(), {r["event_id"] for r in valid_labels(spark, small_tables).collect()})
+    assert got == sorted((e, features[e]["event_id"], labels[e]["event_id"], labels[e]["target"]) for e in features.keys() & labels)
+    if order == "ingested_at":
+        assert spark.read.parquet(f"{root}/state/records").count() == len(got)  # no record was made twice
+
+
+def messages(spark, rows):
+    """Label messages made up for the test: (partition, offset, event id)."""
+    return spark.createDataFrame([(spec.LABELS_TOPIC, p, o, None, bytearray(label_payload(event_id=e)), dt.datetime(2026, 2, 2, 0, 0, o % 60))
+                                  for p, o, e in rows], MESSAGE_SCHEMA)
+
+
+def test_the_lowest_position_lands_whatever_comes_first(spark, tmp_path):
+    rows = [(1, 5, "a"), (0, 9, "a"), (0, 7, "b"), (2, 1, "a"), (0, 3, "a"), (3, 3, "b"), (0, 7, "b")]
+    for name, order in (("up", rows), ("down", rows[::-1])):
+        step = si.IngestBatch(f"{tmp_path}/{name}", arrival="broker_time")
+        for batch_id, row in enumerate(order):
+            step(messages(spark, [row]), batch_id)
+        landed = {(r["event_id"], r["kafka_partition"], r["kafka_offset"], r["ingested_at"].second)
+                  for r in si.landing(spark, f"{tmp_path}/{name}", spec.LABELS_TOPIC).collect()}
+        assert landed == {("a", 0, 3, 3), ("b", 0, 7, 7)}
+        log = si.ingest_log(spark, f"{tmp_path}/{name}").collect()
+        assert len(log) == 6 and sum(r["outcome"] == "persisted" for r in log) == 2
+
+
+def test_a_batch_reads_only_the_parts_it_touches(spark, tmp_path):
+    table = StateTable(Lake(spark, str(tmp_path)), "keys", "event_id string, n int", bucket_of("event_id"))
+    rows = spark.createDataFrame([(f"e{i}", i) for i in range(40)], "event_id string, n int")
+    table.append(rows)
+    touched = rows.where("n = 3")
+    own = touched.select(table.part).first()[0]
+    for folder in (tmp_path / "keys").glob("part=*"):
+        if folder.name != f"part={own}":
+            for file in folder.glob("*.parquet"):
+                file.write_text("made up for the test: reading this fails")
+            for file in folder.glob(".*.crc"):
+                file.unlink()
+    assert "e3" in {r["event_id"] for r in table.beside(touched).collect()}
+    with pytest.raises(Exception):
+        table.rows().collect()
+
+
+def test_a_fold_rewrites_only_changed_buckets_and_keeps_two_copies(spark, tmp_path):
+    schema = "entity_id string, event_id string, event_timestamp timestamp"
+    lake = Lake(spark, str(tmp_path))
+    row = lambda i, version: (f"ent-{i}", f"{version}", dt.datetime(2026, 2, 2, 0, version))
+    fold = lambda rows, name: lake.fold_snapshot(spark.createDataFrame(rows, schema), name, schema)
+    files = lambda: {str(f): f.stat().st_mtime_ns for f in (tmp_path / "snapshot").rglob("*.parquet")}
+    assert fold([row(i, 1) for i in range(200)], "all") == 1
+    first = files()
+    before = lake.snapshot(schema)
+    for version in (2, 3, 4):
+        assert fold([row(7, version), row(8, 0)], "two") == version
+        assert first.items() - files().items() <= {(f, t) for f, t in first.items() if version > 2}
+        if version == 2:
+            assert {r["event_id"] for r in before.collect()} == {"1"}  # its readers aren't disturbed
+    assert len(files()) <= len(first) + 2
+    assert fold([], "none") is None
+    got = {r["entity_id"]: r["event_id"] for r in lake.snapshot(schema).collect()}
+    assert got == {f"ent-{i}": "4" if i == 7 else "1" for i in range(200)}

@@ -25,14 +25,17 @@ def sql_array(names) -> str:
 
 def enclosed(text: str) -> str:
     """Text parsed as a member of an object with a second member after it, so that text which goes on
-    after its first JSON value is no valid JSON (the parser itself stops at the value's end)."""
-    return f"""CASE WHEN is_valid_utf8({text}) THEN try_parse_json(concat('{{"value":', {text}, ',"ended":true}}')) END"""
+    after its first JSON value is no valid JSON (the parser itself stops at the value's end). The second
+    member holds the text's hash, so no text can bring it along."""
+    return (f"""CASE WHEN is_valid_utf8({text}) THEN try_parse_json(concat('{{"value":', {text}, ',"ended":', """
+            f"""xxhash64({text}), '}}')) END""")
 
 
-def whole_document(read: str) -> str:
+def whole_document(read: str, text: str) -> str:
     """The JSON value of an ``enclosed`` text; NULL if the text isn't exactly one value."""
-    return (f"CASE WHEN try_variant_get({read}, '$.ended', 'boolean') "
-            f"THEN element_at(cast({read} AS map<string,variant>), 'value') END")
+    members = f"cast({read} AS map<string,variant>)"
+    return (f"CASE WHEN try_variant_get({read}, '$.ended', 'bigint') = xxhash64({text}) AND size({members}) = 2 "
+            f"THEN element_at({members}, 'value') END")
 
 
 def as_object(variant: str) -> str:
@@ -118,6 +121,11 @@ def feature_map(fobj: str) -> str:
     return f"transform_values({fobj}, (k, v) -> {as_double('v')})"
 
 
+def only_declared(obj: str, declared) -> str:
+    """An object map without its undeclared members."""
+    return f"map_filter({obj}, (k, v) -> k IN ({', '.join(repr(n) for n in declared)}))"
+
+
 def feature_contract_ok(obj: str, fobj: str) -> str:
     """The strict feature-event contract over the top-level object ``obj`` and its
     ``features`` object ``fobj``, as one boolean SQL expression."""

@@ -21,16 +21,23 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(MESSAGE_KEY)
 
 
-def parse_payloads(messages: DataFrame) -> DataFrame:
+def parse_payloads(messages: DataFrame, tolerant: bool = False) -> DataFrame:
     """Add ``_doc`` (the payload parsed as a VARIANT; NULL when it is not valid UTF-8 JSON),
     ``_obj`` (the top level as ``map<string,variant>``, NULL unless a JSON object) and ``_fobj``
-    (the ``features`` member as such a map, NULL unless an object)."""
+    (the ``features`` member as such a map, NULL unless an object). ``tolerant`` leaves undeclared
+    members out of both maps, so that the contracts no longer see them."""
+    obj, fobj = jc.as_object("_doc"), jc.as_object(jc.field("_obj", "features"))
+    if tolerant:
+        declared = {spec.FEATURES_TOPIC: jc.FEATURE_FIELDS_REQUIRED + jc.FEATURE_FIELDS_OPTIONAL,
+                    spec.LABELS_TOPIC: jc.LABEL_FIELDS_REQUIRED + jc.LABEL_FIELDS_OPTIONAL}
+        obj = "CASE topic " + " ".join(f"WHEN '{t}' THEN {jc.only_declared(obj, names)}" for t, names in declared.items()) + f" ELSE {obj} END"
+        fobj = jc.only_declared(fobj, spec.FEATURES)
     return (
         messages
         .withColumn("_read", F.expr(jc.enclosed("cast(payload AS string)")))
-        .withColumn("_doc", F.expr(jc.whole_document("_read"))).drop("_read")
-        .withColumn("_obj", F.expr(jc.as_object("_doc")))
-        .withColumn("_fobj", F.expr(jc.as_object(jc.field("_obj", "features"))))
+        .withColumn("_doc", F.expr(jc.whole_document("_read", "cast(payload AS string)"))).drop("_read")
+        .withColumn("_obj", F.expr(obj))
+        .withColumn("_fobj", F.expr(fobj))
     )
 
 
@@ -48,8 +55,9 @@ def _reason(topic_col: str = "topic") -> str:
     )
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
-    """Classify each message and type the valid ones.
+def decode_messages(messages: DataFrame, tolerant: bool = False) -> DataFrame:
+    """Classify each message and type the valid ones. ``tolerant`` ignores undeclared fields and feature
+    names instead of rejecting the message.
 
     Adds ``reason`` (first match wins: null payload ``empty_message_value``; not UTF-8 JSON
     ``invalid_json``; not an object or failing the topic's contract ``schema_validation_failed``;
@@ -57,7 +65,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     ``schema_version, source, trace_id, features`` (features). Invalid rows carry NULLs there.
     """
     is_feat = f"topic = '{spec.FEATURES_TOPIC}'"
-    decoded = parse_payloads(messages).withColumn("reason", F.expr(_reason()))
+    decoded = parse_payloads(messages, tolerant).withColumn("reason", F.expr(_reason()))
     ok = "reason IS NULL"
     ts = (f"CASE WHEN {is_feat} THEN {jc.event_time(jc.field('_obj', 'event_timestamp'))} "
           f"ELSE {jc.event_time(jc.field('_obj', 'label_timestamp'))} END")

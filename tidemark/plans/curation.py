@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tidemark import spec
 from tidemark.operators import curation as co
 from tidemark.operators import quality
-from tidemark.operators.features import flatten_features, fold_into_snapshot, nest_features
+from tidemark.operators.features import flatten_features, nest_features
 from tidemark.plans.lake import Lake
 from tidemark.session import materialized, work_dir
 from tidemark.sources.tables import read_table
@@ -197,9 +197,7 @@ def _run_steps(spark, lake: Lake, feature_landing, label_landing, run_id, f_lo,
                                        "features", "target"), lake.root, run_id)
     step_done("gold")
 
-    snap = lake.snapshot(SNAPSHOT_SCHEMA)
-    lake.publish_snapshot(fold_into_snapshot(snap, mine_f.select(*[c.split()[0] for c in SNAPSHOT_SCHEMA.split(", ")])),
-                          run_id)
+    lake.fold_snapshot(mine_f, run_id, SNAPSHOT_SCHEMA)
     step_done("snapshot")
 
     proposals = spark.createDataFrame([(p, hi) for p in (spec.FEATURES_PIPELINE, spec.LABELS_PIPELINE)],

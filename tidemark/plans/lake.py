@@ -9,10 +9,10 @@ Layout under the lake root::
     curated/features, curated/labels            append-only, first load wins, with lineage
     curated/training_records                    one record per entity, ever
     gold/training/run_id=<run>/                 this run's new records, features nested
-    snapshot/<version>/                         latest-value snapshot, a new folder per fold
+    snapshot/slot=<0 or 1>/bucket=<n>/          latest-value snapshot; a fold rewrites the buckets it changes
     control/run_bounds                          each run's (lo, hi) bounds, fixed on its first attempt
     control/watermarks                          versioned arrival-time bookmarks
-    control/snapshot_versions                   which snapshot folder is current
+    control/snapshot_versions                   which slot of each bucket is current
     control/ledger                              partial write records of each run
 
 Control tables hold one row per run or pipeline, so reading them to the driver is bounded.
@@ -21,17 +21,17 @@ Control tables hold one row per run or pipeline, so reading them to the driver i
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark import spec
+from tidemark.operators.features import fold_into_snapshot
 from tidemark.sources.tables import has_rows_written, read_or_empty
 
 WATERMARKS_SCHEMA = "pipeline_name string, watermark timestamp, updated_at timestamp, version bigint"
 BOUNDS_SCHEMA = "run_id string, features_lo timestamp, labels_lo timestamp, hi timestamp, fixed_at timestamp"
-SNAPSHOT_SCHEMA = "version bigint, path string, run_id string, written_at timestamp"
+SNAPSHOT_VERSIONS = "version bigint, slots array<int>, run_id string, written_at timestamp"
+SNAPSHOT_BUCKETS = 64
 
 
 class Lake:
@@ -88,20 +88,38 @@ class Lake:
 
     # Snapshot -------------------------------------------------------------------------------
 
-    def snapshot(self, schema: str) -> DataFrame:
-        versions = self.read_or_empty("control/snapshot_versions", SNAPSHOT_SCHEMA)
-        rows = versions.orderBy(F.col("version").desc()).limit(1).collect()
-        if not rows:
+    def _current_slots(self) -> tuple[int, list[int]]:
+        """The version of the snapshot and the slot of each bucket (-1: nothing written yet)."""
+        versions = self.read_or_empty("control/snapshot_versions", SNAPSHOT_VERSIONS)
+        row = versions.orderBy(F.col("version").desc()).limit(1).collect()
+        return (row[0]["version"], row[0]["slots"]) if row else (0, [-1] * SNAPSHOT_BUCKETS)
+
+    def snapshot(self, schema: str, buckets: list[int] | None = None) -> DataFrame:
+        """The latest-value snapshot, or only some of its buckets; both filters prune folders."""
+        version, slots = self._current_slots()
+        if not version:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(rows[0]["path"])
-
-    def publish_snapshot(self, df: DataFrame, run_id: str) -> str:
-        """Write a new snapshot folder, then make it current. Readers of the previous snapshot
-        are never disturbed, and a crash before the switch leaves the old one current."""
-        versions = self.read_or_empty("control/snapshot_versions", SNAPSHOT_SCHEMA)
-        version = (versions.agg(F.max("version")).collect()[0][0] or 0) + 1
-        path = self.path("snapshot", f"v{version:06d}-{uuid.uuid4().hex[:8]}")
-        df.write.mode("overwrite").parquet(path)
-        self.append(self.spark.createDataFrame(
-            [(version, path, run_id, dt.datetime.now(dt.timezone.utc))], SNAPSHOT_SCHEMA), "control/snapshot_versions")
-        return path
+        rows = self.spark.read.schema(f"{schema}, slot int, bucket int").parquet(self.path("snapshot"))
+        current = F.array(*map(F.lit, slots))[F.col("bucket")] == F.col("slot")
+        return rows.where(current if buckets is None else current & F.col("bucket").isin(buckets)).drop("slot", "bucket")
+
+    def fold_snapshot(self, rows: DataFrame, run_id: str, schema: str, key: str = "entity_id") -> int | None:
+        """Fold feature rows into the snapshot and return its new version, or None if there are no rows.
+
+        Only the buckets of the rows' entities are read and rewritten. Each bucket has two slots: the fold
+        overwrites the one not in use, then a new version points to it. Readers of the version before are not
+        disturbed, a crash before the switch leaves it current, and no more than two copies are ever kept.
+        """
+        bucket = F.pmod(F.xxhash64(key), F.lit(SNAPSHOT_BUCKETS)).cast("int")
+        touched = [r[0] for r in rows.select(bucket).distinct().collect()]
+        if not touched:
+            return None
+        version, slots = self._current_slots()
+        slots = [int(slot == 0) if b in touched else slot for b, slot in enumerate(slots)]
+        folded = fold_into_snapshot(self.snapshot(schema, touched), rows.select(*(c.split()[0] for c in schema.split(", "))))
+        (folded.withColumn("bucket", bucket).withColumn("slot", F.array(*map(F.lit, slots))[F.col("bucket")])
+         .hint("rebalance", "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("slot", "bucket").parquet(self.path("snapshot")))
+        self.append(self.spark.createDataFrame([(version + 1, slots, run_id, dt.datetime.now(dt.timezone.utc))], SNAPSHOT_VERSIONS),
+                    "control/snapshot_versions")
+        return version + 1

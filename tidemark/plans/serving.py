@@ -18,7 +18,7 @@ from tidemark.sources.tables import read_table
 SNAPSHOT_COLS = ["entity_id", "event_id", "event_timestamp", "features"]
 SNAPSHOT_SCHEMA = "entity_id string, event_id string, event_timestamp timestamp, features map<string,double>"
 NOTHING = "nothing_to_materialize"
-PROGRESS_SCHEMA = "window_no int, window_start timestamp, window_end timestamp, snapshot string, recorded_at timestamp"
+PROGRESS_SCHEMA = "window_no int, window_start timestamp, window_end timestamp, snapshot_version bigint, recorded_at timestamp"
 
 
 def run_ranges(rows: DataFrame, first_day: str, last_day: str) -> DataFrame:
@@ -56,12 +56,10 @@ def materialization_range(spark: SparkSession, tables_dir: str, first_day="2026-
     return per_run.unionByName(backfill)
 
 
-def materialize_incremental(snapshot: DataFrame, run_rows: DataFrame) -> tuple[DataFrame, str]:
-    """Fold one run's rows into the snapshot; an empty run reports ``nothing_to_materialize``
+def materialize_incremental(lake: Lake, run_rows: DataFrame, run_id: str) -> str:
+    """Fold one run's rows into the lake's snapshot; an empty run reports ``nothing_to_materialize``
     and leaves the snapshot unchanged."""
-    if run_rows.isEmpty():
-        return snapshot, NOTHING
-    return fo.fold_into_snapshot(snapshot, run_rows.select(*snapshot.columns)), "materialized"
+    return NOTHING if lake.fold_snapshot(run_rows, run_id, SNAPSHOT_SCHEMA) is None else "materialized"
 
 
 def materialize_incremental_job(spark: SparkSession, tables_dir: str, before="2026-02-16 00:00:00",
@@ -70,14 +68,11 @@ def materialize_incremental_job(spark: SparkSession, tables_dir: str, before="20
     in, written to a new folder (and folded twice, which changes nothing)."""
     lake = Lake(spark, work_dir(spark, "materialize_incremental"))
     rows = valid_features(spark, tables_dir, now).select(*SNAPSHOT_COLS, "ingested_at")
-    base = fo.latest_per_key(rows.where(F.col("ingested_at") <= lit_ts(before)).select(*SNAPSHOT_COLS))
-    lake.publish_snapshot(base, "initial")
+    materialize_incremental(lake, rows.where(F.col("ingested_at") <= lit_ts(before)), "initial")
     run = rows.where((F.col("ingested_at") > lit_ts(before)) & (F.col("ingested_at") <= lit_ts(after))) \
         .select(*SNAPSHOT_COLS)
     for attempt in ("run", "repeat"):
-        folded, status = materialize_incremental(lake.snapshot(SNAPSHOT_SCHEMA), run)
-        if status != NOTHING:
-            lake.publish_snapshot(folded, attempt)
+        materialize_incremental(lake, run, attempt)
     return lake.snapshot(SNAPSHOT_SCHEMA).select("entity_id", "event_id", "event_timestamp")
 
 
@@ -99,9 +94,8 @@ def online_backfill(spark: SparkSession, rows: DataFrame, windows: DataFrame, st
     for window in pending.select("window_no", "window_start", "window_end").orderBy("window_no").collect():
         part = rows.where((F.col("event_timestamp") >= F.lit(window["window_start"]))
                           & (F.col("event_timestamp") <= F.lit(window["window_end"])))
-        folded, status = materialize_incremental(lake.snapshot(SNAPSHOT_SCHEMA), part)
-        path = lake.publish_snapshot(folded, f"window-{window['window_no']}") if status != NOTHING else ""
-        recorded = (*window, path, dt.datetime.now(dt.timezone.utc))
+        version = lake.fold_snapshot(part, f"window-{window['window_no']}", SNAPSHOT_SCHEMA)
+        recorded = (*window, version, dt.datetime.now(dt.timezone.utc))
         lake.append(spark.createDataFrame([recorded], PROGRESS_SCHEMA), "control/backfill_progress")
     return lake.snapshot(SNAPSHOT_SCHEMA)
 

@@ -20,8 +20,8 @@ REQUEST_SCHEMA = ("request_id string, entity_id string, features map<string,doub
 
 
 def run_ingest(spark: SparkSession, stream: DataFrame, root: str, checkpoint: str | None = None,
-               stop_after_batches: int | None = None) -> str:
-    si.start_ingest(stream, f"{root}/state", checkpoint or f"{root}/checkpoint", stop_after_batches)
+               stop_after_batches: int | None = None, arrival: str | None = None) -> str:
+    si.start_ingest(stream, f"{root}/state", checkpoint or f"{root}/checkpoint", stop_after_batches, arrival)
     return f"{root}/state"
 
 
@@ -48,8 +48,7 @@ def stream_late_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     events = sc.landed_events(table_file_stream(spark, tables_dir, "feature_landing", sc.FEATURE_LANDING_SCHEMA),
                               table_file_stream(spark, tables_dir, "label_landing", sc.LABEL_LANDING_SCHEMA))
     sc.start_late_labels(events, f"{root}/state", f"{root}/checkpoint")
-    return Lake(spark, f"{root}/state").read_or_empty("records", sc.RECORDS).select(
-        "entity_id", "feature_event_id", "label_event_id", "target")
+    return sc.late_label_records(spark, f"{root}/state")
 
 
 def stream_materialize(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,22 +1,27 @@
-"""Streaming ingest: decode each micro-batch, dead-letter the rejects, land the rest once per
-event id, and log every message's outcome.
+"""Streaming ingest: decode each micro-batch, dead-letter the rejects, land the rest once per event id.
 
-State lives in tables under ``state_root``: ``landing/features``, ``landing/labels``,
-``dead_letters`` and ``ingest_log``. Offsets advance only after a batch's writes, so a crash
-replays the batch; replayed messages find their keys already written and add nothing.
+State lives in tables below ``state_root``: ``landing/features``, ``landing/labels``, ``dead_letters`` and
+``ingest_log``, one row for each distinct message. Offsets advance only after a batch's writes, so a crash
+replays the batch; the log is written last, and each write skips what is stored already.
+
+Of the valid messages of a topic that share an event id, the one at the lowest (partition, offset) lands. When
+such a message arrives after another has landed, it lands too, and the other is listed in ``replaced`` and no
+longer read. So the final tables don't depend on the order in which messages, files or batches arrive.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import spec
 from tidemark.operators import ingest as io
 from tidemark.plans.lake import Lake
+from tidemark.streaming.sources import run_to_end
+from tidemark.streaming.state import StateTable, bucket_of, offsets_of
 
-LOG_SCHEMA = ("topic string, kafka_partition int, kafka_offset bigint, event_id string, outcome string, "
-              "reason string, broker_time timestamp, batch_id bigint")
+LOG_SCHEMA = ("topic string, kafka_partition int, kafka_offset bigint, event_id string, reason string, "
+              "broker_time timestamp, batch_id bigint")
 FEATURE_LANDING_SCHEMA = ("event_id string, entity_id string, event_timestamp timestamp, schema_version string, "
                           "source string, features map<string,double>, trace_id string, kafka_partition int, "
                           "kafka_offset bigint, ingested_at timestamp")
@@ -24,71 +29,88 @@ LABEL_LANDING_SCHEMA = ("event_id string, entity_id string, target int, label_ti
                         "schema_version string, kafka_partition int, kafka_offset bigint, ingested_at timestamp")
 DLQ_SCHEMA = ("original_topic string, original_partition int, original_offset bigint, reason string, "
               "raw_value_base64 string, failed_at timestamp, dlq_topic string")
+REPLACED_SCHEMA = "topic string, kafka_partition int, kafka_offset bigint"
+DLQ_KEY = ["original_topic", "original_partition", "original_offset"]
+POSITION = ["kafka_partition", "kafka_offset"]
+LANDING = {spec.FEATURES_TOPIC: ("landing/features", FEATURE_LANDING_SCHEMA),
+           spec.LABELS_TOPIC: ("landing/labels", LABEL_LANDING_SCHEMA)}
 
 
-class IngestBatch:
-    """The ``foreachBatch`` function of the ingest stream.
+def landing_state(lake: Lake, topic: str) -> StateTable:
+    return StateTable(lake, *LANDING[topic], bucket_of("event_id"))
+
+
+def dead_letter_state(lake: Lake) -> StateTable:
+    return StateTable(lake, "dead_letters", DLQ_SCHEMA, offsets_of("original_offset"))
+
+
+def log_state(lake: Lake) -> StateTable:
+    return StateTable(lake, "ingest_log", LOG_SCHEMA, offsets_of("kafka_offset"))
+
 
-    A batch's outcomes are decided once and written under (stream, batch id) before any
-    landing write; a replay of the same batch reuses them. Every append is anti-joined
-    with what is already stored, so a batch interrupted between its writes completes on
-    replay without duplicating anything.
-    """
+def land(lake: Lake, decoded: DataFrame, topic: str, arrival: str | None = None) -> None:
+    """Land the valid messages of ``topic`` that are the lowest of their event id so far."""
+    stored = landing_state(lake, topic)
+    valid = decoded.where((F.col("topic") == topic) & F.col("reason").isNull())
+    lowest = F.min(F.struct(*POSITION))
+    before = stored.beside(valid).groupBy("event_id").agg(lowest.alias("before"))
+    first = (valid.groupBy("event_id").agg(lowest.alias("first")).join(before, "event_id", "left")
+             .where(F.col("before").isNull() | (F.col("first") < F.col("before"))))
+    first = first.persist()
+    try:
+        replaced = first.where(F.col("before").isNotNull()).select(F.lit(topic).alias("topic"), "before.*")
+        if not replaced.isEmpty():
+            lake.append(replaced, "replaced")
+        winners = first.select("event_id", "first.*")
+        stored.append(io.landing_rows(valid.join(winners, ["event_id", *POSITION], "left_semi"), topic,
+                                      None if arrival is None else F.col(arrival)))
+    finally:
+        first.unpersist()
 
-    def __init__(self, state_root: str, stream_key: str):
-        self.state_root = state_root
-        self.stream_key = stream_key
+
+class IngestBatch:
+    """The ``foreachBatch`` function of the ingest stream. Landed rows are stamped with the column
+    ``arrival`` of their message, or with the time of writing."""
+
+    def __init__(self, state_root: str, arrival: str | None = None):
+        self.state_root, self.arrival = state_root, arrival
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        lake = Lake(spark, self.state_root)
-        decoded = io.decode_messages(io.distinct_messages(batch)).persist()
+        lake = Lake(batch.sparkSession, self.state_root)
+        log, dead = log_state(lake), dead_letter_state(lake)
+        seen = log.beside(batch).select(*io.MESSAGE_KEY)
+        decoded = io.decode_messages(io.distinct_messages(batch).join(seen, io.MESSAGE_KEY, "left_anti")).persist()
         try:
-            outcomes = self._outcomes(lake, decoded, batch_id)
-            dead = io.dead_letter_envelopes(decoded.join(
-                outcomes.where(F.col("outcome") == spec.DLQ).select(*io.MESSAGE_KEY), io.MESSAGE_KEY, "left_semi"))
-            dlq_keys = ["original_topic", "original_partition", "original_offset"]
-            dlq_seen = lake.read_or_empty("dead_letters", DLQ_SCHEMA).select(*dlq_keys)
-            lake.append(dead.join(dlq_seen, dlq_keys, "left_anti"), "dead_letters")
-            persisted = outcomes.where(F.col("outcome") == spec.PERSISTED).select(*io.MESSAGE_KEY)
-            rows = decoded.join(persisted, io.MESSAGE_KEY, "left_semi")
-            for topic, rel, schema in ((spec.FEATURES_TOPIC, "landing/features", FEATURE_LANDING_SCHEMA),
-                                       (spec.LABELS_TOPIC, "landing/labels", LABEL_LANDING_SCHEMA)):
-                stored = lake.read_or_empty(rel, schema).select("event_id")
-                lake.append(io.landing_rows(rows, topic).join(stored, "event_id", "left_anti"), rel)
-            logged = lake.read_or_empty("ingest_log", LOG_SCHEMA).select(*io.MESSAGE_KEY)
-            lake.append(outcomes.join(logged, io.MESSAGE_KEY, "left_anti"), "ingest_log")
+            letters = io.dead_letter_envelopes(decoded)
+            dead.append(letters.join(dead.beside(letters).select(*DLQ_KEY), DLQ_KEY, "left_anti"))
+            for topic in LANDING:
+                land(lake, decoded, topic, self.arrival)
+            log.append(decoded.select(*io.MESSAGE_KEY, "event_id", "reason", "broker_time",
+                                      F.lit(batch_id).cast("bigint").alias("batch_id")))
         finally:
             decoded.unpersist()
 
-    def _outcomes(self, lake: Lake, decoded: DataFrame, batch_id: int) -> DataFrame:
-        rel = f"_batches/{self.stream_key}/{batch_id}"
-        if lake.exists(rel):
-            return lake.spark.read.parquet(lake.path(rel))
-        seen = lake.read_or_empty("ingest_log", LOG_SCHEMA).select(*io.MESSAGE_KEY)
-        fresh = decoded.join(seen, io.MESSAGE_KEY, "left_anti")
-        landed = [lake.read_or_empty(r, sch).select("event_id").withColumn("topic", F.lit(t))
-                  for t, r, sch in ((spec.FEATURES_TOPIC, "landing/features", FEATURE_LANDING_SCHEMA),
-                                    (spec.LABELS_TOPIC, "landing/labels", LABEL_LANDING_SCHEMA))]
-        outcomes = io.ingest_outcomes(fresh, landed[0].unionByName(landed[1]), carry=("broker_time",))
-        outcomes.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(lake.path(rel))
-        return lake.spark.read.parquet(lake.path(rel))
-
-
-def start_ingest(stream: DataFrame, state_root: str, checkpoint: str, stop_after_batches: int | None = None):
+
+def start_ingest(stream: DataFrame, state_root: str, checkpoint: str, stop_after_batches: int | None = None,
+                 arrival: str | None = None):
     """Run the ingest stream to the end of the available input (or for some batches)."""
-    from tidemark.streaming.sources import run_to_end
-    import hashlib
-    key = hashlib.sha1(checkpoint.encode()).hexdigest()[:16]
-    writer = stream.writeStream.foreachBatch(IngestBatch(state_root, key))
-    return run_to_end(writer, checkpoint, stop_after_batches)
+    return run_to_end(stream.writeStream.foreachBatch(IngestBatch(state_root, arrival)), checkpoint, stop_after_batches)
+
+
+def landing(spark: SparkSession, state_root: str, topic: str) -> DataFrame:
+    """The landing table of a topic: one row for each event id."""
+    lake = Lake(spark, state_root)
+    replaced = lake.read_or_empty("replaced", REPLACED_SCHEMA).where(F.col("topic") == topic).select(*POSITION).distinct()
+    return landing_state(lake, topic).rows().join(replaced, POSITION, "left_anti").select(*(c.split()[0] for c in LANDING[topic][1].split(", ")))
 
 
-def ingest_log(spark, state_root: str) -> DataFrame:
-    return Lake(spark, state_root).read_or_empty("ingest_log", LOG_SCHEMA)
+def dead_letters(spark: SparkSession, state_root: str) -> DataFrame:
+    return dead_letter_state(Lake(spark, state_root)).rows()
 
 
-def landing(spark, state_root: str, topic: str) -> DataFrame:
-    rel, schema = (("landing/features", FEATURE_LANDING_SCHEMA) if topic == spec.FEATURES_TOPIC
-                   else ("landing/labels", LABEL_LANDING_SCHEMA))
-    return Lake(spark, state_root).read_or_empty(rel, schema)
+def ingest_log(spark: SparkSession, state_root: str) -> DataFrame:
+    """Every distinct message read so far with its outcome: ``persisted``, ``duplicate_skipped`` or ``dlq``."""
+    landed = [landing(spark, state_root, topic).select(F.lit(topic).alias("topic"), *POSITION, F.lit(True).alias("landed")) for topic in LANDING]
+    outcome = (F.when(F.col("reason").isNotNull(), spec.DLQ).when(F.col("landed"), spec.PERSISTED).otherwise(spec.DUPLICATE_SKIPPED))
+    log = log_state(Lake(spark, state_root)).rows().join(landed[0].union(landed[1]), io.MESSAGE_KEY, "left")
+    return log.select(*io.MESSAGE_KEY, "event_id", outcome.alias("outcome"), "reason", "broker_time", "batch_id")
