@@ -81,6 +81,12 @@ def score_entities(requests: DataFrame, snapshot: DataFrame, model, model_meta:
         .alias("_entity_features"))
 
 
+def latency_since(began_ms: int) -> Column:
+    """Milliseconds from ``began_ms`` (the clock's time) until a task gets to this row."""
+    now = F.reflect(F.lit("java.lang.System"), F.lit("currentTimeMillis")).cast("double")
+    return F.greatest(now - F.lit(began_ms), F.lit(0.001))
+
+
 def log_rows(scored: DataFrame, created_at=None, latency_ms=None) -> DataFrame:
     """Prediction-log rows for scored predictions (features kept as the input map)."""
     created_at = F.current_timestamp() if created_at is None else created_at

@@ -31,7 +31,7 @@ from tidemark.sources.tables import has_rows_written, read_or_empty
 WATERMARKS_SCHEMA = "pipeline_name string, watermark timestamp, updated_at timestamp, version bigint"
 BOUNDS_SCHEMA = "run_id string, features_lo timestamp, labels_lo timestamp, hi timestamp, fixed_at timestamp"
 SNAPSHOT_VERSIONS = "version bigint, slots array<int>, run_id string, written_at timestamp"
-SNAPSHOT_BUCKETS = 64
+SNAPSHOT_BUCKETS = 32
 
 
 class Lake:

@@ -14,7 +14,7 @@ from tidemark.operators import ingest as io
 from tidemark.plans import curation
 from tidemark.plans.lake import Lake
 from tidemark.plans.streams import run_ingest
-from tidemark.session import work_dir
+from tidemark.session import materialized, work_dir
 from tidemark.streaming import ingest as si
 from tidemark.streaming.sources import MESSAGE_SCHEMA, table_file_stream
 
@@ -42,22 +42,21 @@ def reprocess_dead_letters(spark: SparkSession, state_root: str, run: str) -> Da
     which a further run skips.
     """
     lake, rel = Lake(spark, state_root), f"reprocessed/{run}"
-    decoded = io.decode_messages(stored_payloads(si.dead_letters(spark, state_root)), tolerant=True)
     if not lake.exists(rel):
+        decoded = materialized(io.decode_messages(stored_payloads(si.dead_letters(spark, state_root)), tolerant=True).drop("payload"),
+                               "reprocess", "decoded")
         landed = [si.landing(spark, state_root, topic).select(F.lit(topic).alias("topic"), "event_id", F.lit(True).alias("known")) for topic in si.LANDING]
-        valid = decoded.where("reason IS NULL")
-        first = valid.groupBy("topic", "event_id").agg(F.min(F.struct(*si.POSITION)).alias("first"))
+        first = decoded.where("reason IS NULL").groupBy("topic", "event_id").agg(F.min(F.struct(*si.POSITION)).alias("first"))
         judged = (decoded.join(landed[0].union(landed[1]), ["topic", "event_id"], "left").join(first, ["topic", "event_id"], "left"))
         outcome = (F.when(F.col("reason").isNotNull(), "rejected").when(F.col("known") | (F.struct(*si.POSITION) != F.col("first")), spec.DUPLICATE_SKIPPED)
                    .otherwise("landed"))
-        judged.select(*io.MESSAGE_KEY, outcome.alias("outcome"), "reason", "event_id").write.mode("overwrite").parquet(lake.path(rel))
+        judged.select(*decoded.columns, outcome.alias("outcome")).write.mode("overwrite").parquet(lake.path(rel))
     outcomes = spark.read.parquet(lake.path(rel))
-    now_valid = decoded.join(outcomes.where("outcome = 'landed'").select(*io.MESSAGE_KEY), io.MESSAGE_KEY, "left_semi")
     for topic in si.LANDING:
         table = si.landing_state(lake, topic)
-        rows = io.landing_rows(now_valid, topic)
+        rows = io.landing_rows(outcomes.where("outcome = 'landed'"), topic)
         table.append(rows.join(table.beside(rows).select("event_id"), "event_id", "left_anti"))
-    return outcomes
+    return outcomes.select(*io.MESSAGE_KEY, "outcome", "reason", "event_id")
 
 
 def dead_letter_reprocess(spark: SparkSession, tables_dir: str) -> DataFrame:

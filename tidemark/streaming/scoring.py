@@ -25,7 +25,7 @@ class ScoreBatch:
         self.loaded = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark, began = batch.sparkSession, time.monotonic()
+        spark, began = batch.sparkSession, int(time.time() * 1000)
         self.loaded = Registry(spark, self.registry_root).load(spec.MODEL_NAME, "champion", self.loaded)
         if self.loaded is None:
             raise RuntimeError("no champion model to score with")
@@ -41,15 +41,15 @@ class ScoreBatch:
                 "outcome", "model_name", "model_version", "model_run_id", "probability", "prediction"]
         raw_cols = raw.select(*cols)
         ent_cols = ent.withColumn("features", F.col("_entity_features")).select(*cols)
-        raw_cols.unionByName(ent_cols).write.mode("overwrite").parquet(scored_path)
+        (raw_cols.unionByName(ent_cols).withColumn("latency_ms", so.latency_since(began))
+         .write.mode("overwrite").parquet(scored_path))
         scored = spark.read.parquet(scored_path)
-        latency_ms = 1000 * (time.monotonic() - began)
 
         log = lake.read_or_empty("prediction_log", ",".join(
             ["prediction_id string", "entity_id string", "source string", "model_name string",
              "model_version string", "model_run_id string", "features map<string,double>", "prediction int",
              "probability double", "latency_ms double", "trace_id string", "created_at timestamp"]))
-        rows = so.log_rows(scored.where(F.col("outcome") == "scored"), F.col("requested_at"), F.lit(latency_ms))
+        rows = so.log_rows(scored.where(F.col("outcome") == "scored"), F.col("requested_at"), F.col("latency_ms"))
         lake.append(so.new_log_rows(rows, log), "prediction_log")
         logged = lake.read_or_empty("prediction_events", "prediction_id string").select("prediction_id")
         events = so.prediction_events(rows).join(logged, "prediction_id", "left_anti")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tidemark.plans.lake import Lake
 
-BUCKETS = 64
+BUCKETS = 32
 OFFSETS_PER_PART = 100_000
 
 
