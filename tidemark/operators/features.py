@@ -96,7 +96,7 @@ def point_in_time_join(spine: DataFrame, features: DataFrame, feature_cols, key:
     """
     feature_cols = list(feature_cols)
     micros = int(bucket_seconds) * 1_000_000
-    fstruct = f"named_struct('_ts', _ts, '_fid', _fid, " + ", ".join(f"'{c}', `{c}`" for c in feature_cols) + ")"
+    fstruct = "named_struct(" + ", ".join(["'_ts', _ts", "'_fid', _fid", *(f"'{c}', `{c}`" for c in feature_cols)]) + ")"
     spine_cols = spine.columns
     spine_struct = "named_struct(" + ", ".join(f"'{c}', `{c}`" for c in spine_cols) + ")"
     ftypes = {fld.name: fld.dataType.simpleString() for fld in features.schema.fields}

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import spec
-from tidemark.operators import ingest
+from tidemark.operators import ingest, payload_schema
 from tidemark.plans.common import lit_ts
 from tidemark.session import work_dir
 from tidemark.sources.tables import read_table
@@ -38,6 +38,14 @@ def label_contract_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.label_contract_report(msgs)
 
 
+def payload_schema_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every field and value type seen in the payloads of each topic, since when and how often. Messages that
+    fail their contract count too, as long as they are JSON."""
+    parsed = ingest.parse_payloads(ingest.distinct_messages(read_table(spark, tables_dir, "stream_messages")))
+    documents = parsed.where("_doc IS NOT NULL").select("topic", "broker_time", F.col("_doc").alias("value"))
+    return payload_schema.value_types(documents, ["topic"], "broker_time")
+
+
 def dead_letter_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One envelope per rejected message, written to a dead-letter table per source topic."""
     envelopes = ingest.dead_letter_envelopes(decoded(spark, tables_dir))
