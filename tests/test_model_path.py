@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from tidemark import spec
 from tidemark.operators import scoring as so
-from tidemark.plans import evaluation, features, scoring, training
+from tidemark.plans import evaluation, features, retraining, scoring, training
 from tidemark.plans.registry import Registry
 
 
@@ -85,3 +85,13 @@ def test_each_answer_is_logged_and_published_once(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/out/prediction_events").count() == 2
     assert all(r["model_version"] == "2" and r["latency_ms"] > 0 for r in log)
     assert [r["outcome"] for r in registry.lake.read_or_empty("releases", "version string").orderBy("decided_at").collect()] == ["rejected", "promoted"]
+
+
+def test_weekly_retraining_promotes_once_enough_is_known(spark, tmp_path):
+    tables = learnable_tables(spark, tmp_path, 3000)  # one label a second from 2026-02-02 02:40 on
+    dates = ("2026-02-02 02:45:00", "2026-02-02 03:20:00", "2026-02-09 00:00:00")
+    early, late, last = retraining.weekly_retraining(spark, tables, dates).orderBy("as_of").collect()
+    assert (early["train_rows"], early["outcome"], early["champion_from"], early["accuracy"], early["next_rows"]) == (301, "refused", None, None, 2699)
+    assert (late["train_rows"], late["outcome"], late["champion_from"], late["next_rows"]) == (2401, "promoted", late["as_of"], 599)
+    assert late["accuracy"] > 0.9 and late["roc_auc"] > 0.9
+    assert last["train_rows"] == 3000 and last["next_rows"] == 0 and last["accuracy"] is None and last["roc_auc"] is None
