@@ -5,8 +5,9 @@ name; then adjacent names are paired and the pairs are named the same way, until
 each text. Names come from comparing contents, never from a hash alone, so two texts have the same
 name exactly if they are equal.
 
-Copies of a block within a task's batch travel as one row, so a text held by a third of all rows
-stays a few rows per task in the sort. A hash only deals the blocks out to sort buckets.
+Only the distinct blocks of each batch are sorted, without their places: a text held by a third of all
+rows is one row per batch there. Names go back to the places by batch and slot, never by content. A hash
+only deals the blocks out to sort buckets.
 """
 
 from __future__ import annotations
@@ -35,8 +36,8 @@ def _named(distinct: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
-    """Each distinct block of a batch with its places: row, document, place in the text, number of
-    blocks of the text, and (once for each text) the digest of the text."""
+    """Each distinct block of a batch, by ``batch`` and ``slot``, with its places: row, document, place in
+    the text, number of blocks of the text, and (once for each text) the digest of the text."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text", 64 << 20):
@@ -58,13 +59,14 @@ def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
                 [*(batch.column(c).take(owners) for c in ("row_id", "text_key", "doc_id")),
                  pa.array(np.array(place, dtype=np.int32)[order]), pa.array(np.array(count, dtype=np.int32)[order]),
                  pa.array(digests, pa.binary()).take(pa.array(order))], names=["row_id", "text_key", "doc_id", "place", "blocks", "digest"])
+            first = batch.column("row_id")[0].as_py()  # no other batch has this row
             yield pa.RecordBatch.from_arrays(
-                [pa.array(list(slots), pa.binary()), pa.ListArray.from_arrays(pa.array([0, *ends], pa.int32()), places)],
-                names=["block", "places"])
+                [pa.array(np.full(len(slots), first)), pa.array(np.arange(len(slots), dtype=np.int32)), pa.array(list(slots), pa.binary()),
+                 pa.ListArray.from_arrays(pa.array([0, *ends], pa.int32()), places)], names=["batch", "slot", "block", "places"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     place = f"struct<row_id: bigint, text_key: bigint, doc_id: {id_type}, place: int, blocks: int, digest: binary>"
-    return docs.mapInArrow(cut, f"block binary, places array<{place}>")
+    return docs.mapInArrow(cut, f"batch long, slot int, block binary, places array<{place}>")
 
 
 def _paired(names: DataFrame) -> DataFrame:
@@ -87,7 +89,9 @@ def copy_groups(docs: DataFrame, block_bytes: int = 16_384) -> DataFrame:
     ``text_key``, the 64-bit hash of the text as it stands, tells rows that repeat an id apart.
     """
     rows = docs.select(F.monotonically_increasing_id().alias("row_id"), F.xxhash64("text").alias("text_key"), "doc_id", "text")
-    named = _named(_blocks(rows, block_bytes), ["block"]).select("name", F.inline("places"))
+    blocks = materialized(_blocks(rows, block_bytes), "exact_dedup", "distinct_blocks")
+    named = _named(blocks.select("batch", "slot", "block"), ["block"]).select("batch", "slot", "name")
+    named = blocks.select("batch", "slot", "places").join(named, ["batch", "slot"]).select("name", F.inline("places"))
     names = materialized(named.select("row_id", "text_key", "doc_id", "place", "blocks", "digest", "name"), "exact_dedup", "blocks")
     most = names.agg(F.max("blocks")).first()[0] or 1
     levels, done = names, [names.where("blocks = 1").withColumn("level", F.lit(0))]
