@@ -13,8 +13,9 @@ def components(links: DataFrame) -> DataFrame:
 
     Alternating star contraction: every node's larger neighbours, then its smaller ones, are tied to
     the smallest node next to it, until nothing changes; the rounds grow with the logarithm of the
-    longest chain. Minima are combined before the shuffle, so a node with very many links is no
-    burden. Each round is written to the shared work folder.
+    longest chain. Minima are combined before the shuffle and written before they are joined, so that
+    adaptive execution can split the links of a node that has very many. Each step is written to the
+    shared work folder.
     """
     both = lambda e: e.select("a", "b").union(e.select(F.col("b").alias("a"), F.col("a").alias("b")))
     edges = materialized(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
@@ -22,9 +23,10 @@ def components(links: DataFrame) -> DataFrame:
     previous = None
     while True:
         near = both(edges)
-        lowest = near.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-        large = (near.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")))
-        lowest = large.groupBy("a").agg(F.min("b").alias("low"))
+        lowest = materialized(near.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low")), "components", "lowest")
+        large = materialized(near.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")),
+                             "components", "large")
+        lowest = materialized(large.groupBy("a").agg(F.min("b").alias("low")), "components", "lowest_large")
         small = (large.join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
                  .union(lowest.select("a", F.col("low").alias("b"))))
         edges = materialized(small.where("a <> b").distinct(), "components", "round")
