@@ -101,9 +101,16 @@ def test_crowded_anchors_are_counted_window_by_window(spark):
     passage = [f"p{i}" for i in range(20)]
     rows = [(i, " ".join([f"a{i}_{k}" for k in range(9)] + passage[i % 7:20 - i % 5] + [f"b{i}_{k}" for k in range(9)])) for i in range(60)]
     keyed = spark.createDataFrame(rows, "row_key long, text string")
-    spans = lambda limit: {r.row_key: {k for s in r.ranges for k in range(s.start, s.end)}
-                           for r in repeats.repeated_ranges(keyed, window=10, seed=4, limit=limit).collect()}
-    assert spans(10) == spans(100_000) == {i: set(range(9, 9 + 20 - i % 5 - i % 7)) for i in range(60) if 20 - i % 5 - i % 7 >= 10}
+    spans = lambda rows, **bounds: {r.row_key: {k for s in r.ranges for k in range(s.start, s.end)}
+                                    for r in repeats.repeated_ranges(rows, window=10, seed=4, **bounds).collect()}
+    assert spans(keyed, limit=10) == spans(keyed) == {i: set(range(9, 9 + 20 - i % 5 - i % 7)) for i in range(60) if 20 - i % 5 - i % 7 >= 10}
+
+    # A third of all rows hold one text, and one more row a part of it: too many places for one task.
+    copies = [(100 + i, " ".join(passage)) for i in range(40)] + [(200, " ".join(["before", *passage[3:15], "after"]))]
+    crowded = keyed.union(spark.createDataFrame(copies, "row_key long, text string")).repartition(3)
+    want = spans(crowded)
+    assert want[200] == set(range(1, 13)) and all(want[100 + i] == set(range(20)) for i in range(40))
+    assert spans(crowded, max_bytes=200) == spans(crowded, limit=1) == want
 
 
 def test_windows_around_a_common_phrase_are_told_apart(spark):

@@ -3,12 +3,14 @@
 A window of 35 words is a repeat if its words also begin anywhere else. Winnowing gives each window an
 anchor, the least hash of its eight-word sequences, so equal windows have equal anchors at the same
 place. Neighbouring windows with a common anchor travel together: the anchor and the 64-bit hash of each
-window, one row for the stretch. Where an anchor meets others, the windows' hashes are compared, and
-neighbouring windows that are repeated are united to maximal ranges.
+window, one row for the stretch. Each of these hashes stands for one way to extend the anchor: so many
+words to the left, the rest of the 35 to the right. Where an anchor meets others, all extensions are
+compared at once, and neighbouring ones that match are united to maximal ranges.
 
 Stretches that are equal within a task's batch travel as one row with all their places, so a passage
-that very many documents share is a few rows per task. An anchor with very many different
-surroundings is passed on window by window and counted in a second aggregation.
+that very many documents share is a few rows per task. An anchor with more surroundings or places than a
+task should hold is passed on: copies within a batch are repeats as they stand, and of the rest each
+window is counted in a second aggregation.
 """
 
 from __future__ import annotations
@@ -152,9 +154,10 @@ def _at_places(table: pa.Table, stretch: np.ndarray, start: np.ndarray, end: np.
     return which, taken["row"], taken["start"] + start[which], taken["start"] + end[which]
 
 
-def _extended(seeds: DataFrame, window: int, limit: int) -> DataFrame:
+def _extended(seeds: DataFrame, window: int, limit: int, max_bytes: int) -> DataFrame:
     """Word ranges (row_key, start, end) of repeated windows. Windows of anchors with over ``limit``
-    different stretches come back undecided, one by one, with anchor and hash."""
+    different stretches or ``max_bytes`` come back undecided, one by one, with anchor and hash; without
+    a row, such a window is known to be repeated."""
     names = ["row_key", "start", "end", "anchor", "window"]
 
     def ranges(table: pa.Table) -> pa.RecordBatch:
@@ -181,14 +184,23 @@ def _extended(seeds: DataFrame, window: int, limit: int) -> DataFrame:
         return rows(row, start, end)
 
     def rows(row, start, end, anchor=None, value=None) -> pa.RecordBatch:
-        extra = [pa.nulls(len(row), pa.int64()) if x is None else pa.array(x, pa.int64()) for x in (anchor, value)]
-        return pa.RecordBatch.from_arrays([pa.array(np.asarray(x, dtype=t)) for x, t in
-                                           ((row, np.int64), (start, np.int32), (end, np.int32))] + extra, names=names)
-
-    def undecided(table: pa.Table) -> pa.RecordBatch:
-        stretch, value, number = _windows(table)
-        which, row, start, end = _at_places(table, stretch, number, number + window)
-        return rows(row, start, end, table.column("anchor").to_numpy()[stretch][which], value[which])
+        size = len(next(x for x in (row, value) if x is not None))
+        return pa.RecordBatch.from_arrays(
+            [pa.nulls(size, t) if x is None else pa.array(np.asarray(x, dtype=t.to_pandas_dtype())) for x, t in
+             zip((row, start, end, anchor, value), (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64()))], names=names)
+
+    def undecided(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        for part in pieces(table.to_batches(), "places", 4 << 20):
+            copied = np.array([len(p) > PLACE.itemsize for p in part.column("places").to_pylist()])
+            stretch, value, number = _windows(part)
+            anchor, lone = part.column("anchor").to_numpy()[stretch], ~copied[stretch]
+            _, row, start, end = _at_places(part, stretch[lone], number[lone], number[lone] + window)
+            yield rows(row, start, end, anchor[lone], value[lone])
+            if copied.any():
+                whole = np.flatnonzero(copied)
+                _, row, start, end = _at_places(part, whole, np.zeros_like(whole), np.bincount(stretch)[whole] + window - 1)
+                yield rows(row, start, end)
+                yield rows(None, None, None, anchor[~lone], value[~lone])
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, passing = None, None
@@ -200,33 +212,37 @@ def _extended(seeds: DataFrame, window: int, limit: int) -> DataFrame:
             if passing is not None:
                 end = int(np.searchsorted(anchor, passing, side="right"))
                 if end:
-                    yield undecided(table.slice(0, end))
+                    yield from undecided(table.slice(0, end))
                 last, passing = max(last, end), passing if end == len(anchor) else None
                 if last > end:
                     yield ranges(table.slice(end, last - end))
             elif last:
                 yield ranges(table.slice(0, last))
             held = table.slice(last)
-            if held.num_rows > limit:
+            if held.num_rows > limit or held.nbytes > max_bytes:
                 passing = anchor[-1]
-                yield undecided(held)
+                yield from undecided(held)
                 held = None
         if held is not None and held.num_rows:
-            yield undecided(held) if passing is not None else ranges(held)
+            yield from undecided(held) if passing is not None else [ranges(held)]
 
     return (seeds.repartition("anchor").sortWithinPartitions("anchor")
             .mapInArrow(extend, "row_key long, start int, end int, anchor long, window long"))
 
 
-def repeated_ranges(rows: DataFrame, window: int = WINDOW, seed: int = SEED_WORDS, limit: int = 100_000) -> DataFrame:
+def repeated_ranges(rows: DataFrame, window: int = WINDOW, seed: int = SEED_WORDS, limit: int = 100_000,
+                    max_bytes: int = 16 << 20) -> DataFrame:
     """For ``rows`` (row_key, text), the word ranges covered by repeated windows, as (row_key, ranges);
-    ranges may touch or overlap."""
-    found = materialized(_extended(_seeds(rows, window, seed), window, limit), "repeats", "ranges")
+    ranges may touch or overlap. A task compares at most ``limit`` stretches or ``max_bytes`` of one anchor
+    by itself; the result is the same for any bounds."""
+    found = materialized(_extended(_seeds(rows, window, seed), window, limit, max_bytes), "repeats", "ranges")
     open_windows = found.where("anchor IS NOT NULL")
     ranges = found.where("anchor IS NULL").select("row_key", "start", "end")
     if not open_windows.isEmpty():
-        counts = open_windows.groupBy("anchor", "window").agg(F.count("*").alias("n")).where("n > 1")
-        ranges = ranges.union(open_windows.join(counts, ["anchor", "window"]).select("row_key", "start", "end"))
+        times = F.sum(F.when(F.col("row_key").isNull(), 2).otherwise(1))
+        repeated = materialized(open_windows.groupBy("anchor", "window").agg(times.alias("n")).where("n > 1"), "repeats", "windows")
+        ranges = ranges.union(open_windows.where("row_key IS NOT NULL").join(repeated, ["anchor", "window"])
+                              .select("row_key", "start", "end"))
     return ranges.groupBy("row_key").agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
 
 
