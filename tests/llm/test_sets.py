@@ -101,6 +101,24 @@ def test_neighbours_reach_their_recall(spark):
     assert hits >= 0.9 * 10 * len(got) and [v for _, v, _ in got[40]][:8] == [7, 41, 42, 43, 44, 45, 46, 47]
 
 
+def test_larger_tables_are_searched_in_smaller_shares():
+    random = np.random.default_rng(5)
+    shares = []
+    for rows in (2_000, 20_000):
+        table = np.repeat(random.normal(size=(rows // 50, 16)), 50, axis=0) + random.normal(size=(rows, 16)) / 20
+        table /= np.linalg.norm(table, axis=1, keepdims=True)
+        tree = vectors.fitted_tree(table[random.permutation(rows)[:5_000]], rows, leaf_rows=100)
+        leaf = tree.assign(table)
+        found = scanned = 0
+        for query in table[::rows // 100]:
+            visited = np.isin(leaf, tree.visits(query, 6))
+            found += visited[np.argsort(-(table @ query))[:10]].sum()
+            scanned += visited.mean()
+        assert found >= 0.9 * 1000
+        shares.append(scanned / 100)
+    assert shares[1] < shares[0] / 3
+
+
 def test_few_or_no_vectors(spark):
     one = spark.createDataFrame([(0, [1.0, 0.0]), (20, [0.5, 0.5]), (3, [2.0, 0.0])], "vec_id long, embedding array<float>")
     found = vectors.nearest_neighbours(one, one.where("vec_id % 20 = 0")).collect()

@@ -6,7 +6,7 @@ and centre, and the next leaf is always under the most promising one. How many l
 calibrated: for some queries the exact neighbours are found among all vectors, and visits are widened
 until enough of those neighbours lie in the visited leaves.
 
-Large leaves are dealt out in parts, and a task holds the vectors of one part while queries stream past,
+The number of leaves grows with the table. Large leaves are dealt out in parts, and a task holds the vectors of one part while queries stream past,
 so neither a crowded leaf nor a large query set has to fit in memory.
 """
 
@@ -83,6 +83,13 @@ class KMeansTree:
         return found
 
 
+def fitted_tree(sample: np.ndarray, rows: int, leaf_rows: int) -> KMeansTree:
+    """A tree for a table of ``rows`` vectors, with leaves of about ``leaf_rows`` or fewer: 64 leaves at least,
+    if the sample has enough vectors, and at most one for every 16 of its vectors."""
+    few = max(64, len(sample) // 64)
+    return KMeansTree(sample, leaf_size=max(16, min(few, len(sample) * leaf_rows // max(rows, 1))))
+
+
 def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.argmin((centres ** 2).sum(axis=1) - 2 * vectors @ centres.T, axis=1)
 
@@ -155,7 +162,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, reca
     long, embedding), as query_id, rank (from 1), vec_id, score.
 
     Nearest is the largest inner product; ties go to the smaller id. The tree is fitted on at most
-    ``sample_size`` vectors, and visits are widened until the mean recall of ``calibration_queries``
+    ``sample_size`` vectors (a larger sample allows more leaves), and visits are widened until the mean recall of ``calibration_queries``
     queries reaches ``recall``. Null, zero and non-finite vectors, and those of another length than the
     sample's usual one, take no part. Ids should be unique.
     """
@@ -168,7 +175,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, reca
     lengths = np.array(rows.value_lengths())
     size = int(np.bincount(lengths).argmax())
     sample = _matrix(rows.filter(pa.array(lengths == size)))
-    tree = spark.sparkContext.broadcast(KMeansTree(sample, leaf_size=max(64, len(sample) // 64)))
+    tree = spark.sparkContext.broadcast(fitted_tree(sample, vectors.count(), part_size))
     leaves = tree.value.leaves
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,9 +187,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, reca
     filed = materialized(usable(vectors, size).select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
                          .mapInArrow(file, "vec_id long, embedding array<double>, leaf int"), "neighbours", "filed")
     sizes = {r.leaf: r["count"] for r in filed.groupBy("leaf").count().collect()}  # one row per leaf of the tree
-    parts = {leaf: -(-count // part_size) for leaf, count in sizes.items()}
-    parts_of = F.create_map(*[F.lit(x) for pair in parts.items() for x in pair])
-    filed = filed.withColumn("part", F.pmod(F.xxhash64("vec_id"), parts_of[F.col("leaf")]).cast("int"))
+    parts = F.expr(f"array({', '.join(str(-(-sizes.get(leaf, 0) // part_size)) for leaf in range(leaves))})")[F.col("leaf")]
+    filed = filed.withColumn("part", F.pmod(F.xxhash64("vec_id"), parts).cast("int"))
     asked = usable(queries, size).select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
 
     def visiting(some: DataFrame, most: int) -> DataFrame:
@@ -197,8 +203,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, reca
                 .select("vec_id", "embedding", F.posexplode("leaves").alias("visit", "leaf")))
 
     def at_parts(visits: DataFrame) -> DataFrame:
-        return visits.where(F.col("leaf").isin(list(parts))).withColumn(
-            "part", F.explode(F.sequence(F.lit(0), parts_of[F.col("leaf")] - 1))).withColumn("part", F.col("part").cast("int"))
+        return visits.where(parts > 0).withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
 
     trial = visiting(asked.orderBy(F.xxhash64("vec_id", F.lit(1)), "vec_id").limit(calibration_queries), leaves)
     trial = materialized(trial, "neighbours", "trial")
