@@ -109,7 +109,7 @@ def unexpected_keys(fobj: str, declared=spec.FEATURES) -> str:
 
 def numeric_value_ok(v: str) -> str:
     """A JSON number, or text that reads as a number. Null, booleans and words fail."""
-    return f"({is_number(v)} OR ({is_string(v)} AND {as_double(v)} IS NOT NULL))"
+    return f"({as_double(v)} IS NOT NULL AND {jtype(v)} <> 'BOOLEAN')"
 
 
 def feature_values_ok(fobj: str) -> str:
@@ -135,7 +135,7 @@ def feature_contract_ok(obj: str, fobj: str) -> str:
         f" AND {optional_string_ok(field(obj, 'schema_version'))} AND {optional_string_ok(field(obj, 'source'))}"
         f" AND ({event_time(field(obj, 'event_timestamp'))}) IS NOT NULL"
         f" AND {fobj} IS NOT NULL"
-        f" AND size({missing_keys(fobj)}) = 0 AND size({unexpected_keys(fobj)}) = 0"
+        f" AND size({fobj}) = {len(spec.FEATURES)} AND size(array_except({sql_array(spec.FEATURES)}, map_keys({fobj}))) = 0"
         f" AND {feature_values_ok(fobj)})"
     )
 

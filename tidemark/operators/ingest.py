@@ -21,6 +21,14 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(MESSAGE_KEY)
 
 
+def with_parsed(df: DataFrame, name: str, value: F.Column) -> DataFrame:
+    """Add a column that later filters don't compute again.
+
+    The optimizer moves filters below a projection by copying its expressions into them, so a filter on a column
+    built from many parsed members would parse the payload once for each; it doesn't do so below an explode."""
+    return df.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
+
+
 def parse_payloads(messages: DataFrame, tolerant: bool = False) -> DataFrame:
     """Add ``_doc`` (the payload parsed as a VARIANT; NULL when it is not valid UTF-8 JSON),
     ``_obj`` (the top level as ``map<string,variant>``, NULL unless a JSON object) and ``_fobj``
@@ -32,10 +40,9 @@ def parse_payloads(messages: DataFrame, tolerant: bool = False) -> DataFrame:
                     spec.LABELS_TOPIC: jc.LABEL_FIELDS_REQUIRED + jc.LABEL_FIELDS_OPTIONAL}
         obj = "CASE topic " + " ".join(f"WHEN '{t}' THEN {jc.only_declared(obj, names)}" for t, names in declared.items()) + f" ELSE {obj} END"
         fobj = jc.only_declared(fobj, spec.FEATURES)
+    read = messages.withColumn("_read", F.expr(jc.enclosed("cast(payload AS string)")))
     return (
-        messages
-        .withColumn("_read", F.expr(jc.enclosed("cast(payload AS string)")))
-        .withColumn("_doc", F.expr(jc.whole_document("_read", "cast(payload AS string)"))).drop("_read")
+        with_parsed(read, "_doc", F.expr(jc.whole_document("_read", "cast(payload AS string)"))).drop("_read")
         .withColumn("_obj", F.expr(obj))
         .withColumn("_fobj", F.expr(fobj))
     )
@@ -65,7 +72,7 @@ def decode_messages(messages: DataFrame, tolerant: bool = False) -> DataFrame:
     ``schema_version, source, trace_id, features`` (features). Invalid rows carry NULLs there.
     """
     is_feat = f"topic = '{spec.FEATURES_TOPIC}'"
-    decoded = parse_payloads(messages, tolerant).withColumn("reason", F.expr(_reason()))
+    decoded = with_parsed(parse_payloads(messages, tolerant), "reason", F.expr(_reason()))
     ok = "reason IS NULL"
     ts = (f"CASE WHEN {is_feat} THEN {jc.event_time(jc.field('_obj', 'event_timestamp'))} "
           f"ELSE {jc.event_time(jc.field('_obj', 'label_timestamp'))} END")
