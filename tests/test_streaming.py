@@ -17,7 +17,7 @@ from tidemark.sources.tables import read_table
 from tidemark.streaming import curation as sc
 from tidemark.streaming import ingest as si
 from tidemark.streaming import rates as sr
-from tidemark.streaming.sources import MESSAGE_SCHEMA, message_stream, table_stream
+from tidemark.streaming.sources import MESSAGE_SCHEMA, message_stream, run_to_end, table_file_stream, table_stream
 from tidemark.streaming.state import StateTable, bucket_of
 
 from helpers import label_payload
@@ -165,3 +165,13 @@ def test_a_fold_rewrites_only_changed_buckets_and_keeps_two_copies(spark, tmp_pa
     assert fold([], "none") is None
     got = {r["entity_id"]: r["event_id"] for r in lake.snapshot(schema).collect()}
     assert got == {f"ent-{i}": "4" if i == 7 else "1" for i in range(200)}
+
+
+def test_a_table_of_many_small_files_takes_few_batches(spark, tmp_path):
+    messages(spark, [(0, i, f"e{i}") for i in range(60)]).repartition(12).write.parquet(f"{tmp_path}/log.parquet")
+    sizes = {}
+    for name, limit in (("whole", {}), ("bounded", {"bytes_per_batch": 1})):
+        sizes[name] = []
+        stream = table_file_stream(spark, str(tmp_path), "log", MESSAGE_SCHEMA, **limit)
+        run_to_end(stream.writeStream.foreachBatch(lambda batch, _: sizes[name].append(batch.count())), f"{tmp_path}/{name}")
+    assert sizes["whole"] == [60] and len(sizes["bounded"]) == 12 and sum(sizes["bounded"]) == 60
