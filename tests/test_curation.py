@@ -100,3 +100,18 @@ def test_backlog_equals_one_shot(spark, small_tables):
     assert got == _records(spark, root)
     assert backlog.select("entity_id").distinct().count() == backlog.count()
     assert backlog.select("source_run_id").distinct().count() > 1
+
+
+def test_weeks_without_rows_are_recorded_together(spark, tmp_path):
+    first = dt.datetime(2026, 2, 9, tzinfo=dt.timezone.utc)
+    bounds = [first + dt.timedelta(days=7 * n) for n in range(200)]
+    landed = lambda times: spark.createDataFrame([(t,) for t in times], "ingested_at timestamp")
+    late = bounds[150] + dt.timedelta(microseconds=1)
+    assert curation.busy_bounds([landed([bounds[0], bounds[3]]), landed([late])], bounds) == {bounds[0], bounds[3], bounds[151]}
+    curation.record_quiet_runs(spark, str(tmp_path), bounds)
+    ledger = curation.current_ledger(spark, str(tmp_path)).orderBy("run_id").collect()
+    assert len(ledger) == 200 and {(r["status"], r["extracted_labels"]) for r in ledger} == {("success", 0)}
+    lake = Lake(spark, str(tmp_path))
+    assert spark.read.parquet(lake.path("control/watermarks")).select("version").distinct().count() == 200
+    assert {v.timestamp() for v in lake.watermark_values().values()} == {bounds[-1].timestamp()}
+    assert len(list((tmp_path / "control" / "ledger").glob("*.parquet"))) == 1
