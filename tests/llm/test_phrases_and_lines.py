@@ -59,13 +59,21 @@ def test_collocations_of_odd_and_no_documents(spark, odd_docs, no_docs):
         collocations.collocations(odd_docs, min_count=1, max_phrases=5)
 
 
-def test_scores_stay_exact_beyond_64_bits():
-    trie = collocations.PhraseTrie(np.array([3 * 10**12, 2 * 10**12 + 1]))
-    trie.extend(np.array([1]), np.array([2]), np.array([10**12 + 7]))
-    at = np.flatnonzero(trie.length == 2)
-    score, left, right = collocations._scores(trie, at, np.array([10**13 + 9], dtype=object))
-    assert score[0] == 1000 * (10**12 + 7) * (10**13 + 9) // (3 * 10**12 * (2 * 10**12 + 1))
-    assert (left[0], right[0]) == (3 * 10**12, 2 * 10**12 + 1)
+def test_scores_stay_exact_beyond_64_bits(spark):
+    cuts = spark.createDataFrame([("en", "x y", 10**12 + 7, 10**13 + 9, 1, 3 * 10**12, 2 * 10**12 + 1)],
+                                 "lang string, phrase string, a long, n long, cut int, l long, r long")
+    found = collocations.lowest_scores(cuts).first()
+    assert found["score"] == 1000 * (10**12 + 7) * (10**13 + 9) // (3 * 10**12 * (2 * 10**12 + 1))
+    assert (found["l"], found["r"]) == (3 * 10**12, 2 * 10**12 + 1)
+
+
+def test_the_driver_gets_bitmaps_of_one_size_whatever_the_number_of_phrases(spark, monkeypatch):
+    frame = type(spark.range(1))
+    fetched, whole = [], frame.toArrow
+    monkeypatch.setattr(frame, "toArrow", lambda df: fetched.append(whole(df)) or fetched[-1])
+    docs = spark.createDataFrame([("en", " ".join(f"a{i} b{i} c{i}." for i in range(3000)))] * 2, "lang string, text string")
+    assert collocations.collocations(docs, min_count=2).count() == 3000
+    assert fetched and all(set(table.column_names) == {"block", "bits"} for table in fetched)
 
 
 def plain_line_dedup(texts, min_documents, min_chars=1):

@@ -1,14 +1,12 @@
 """Word collocations: phrases that occur far more often than their parts would by chance.
 
 Phrases are counted length by length. A phrase of k words can only be frequent if its first and its last
-k - 1 words are (the Apriori rule), so each pass looks at such phrases alone. The frequent phrases so far
-are a trie in two arrays, ``base`` and ``check``, sent to all tasks: in state s, word w leads to state
-``base[s] + w`` if ``check`` holds s there. Numpy moves the states of all text positions on together, one
-level at a time, and counts the states that end a candidate; Spark sums the tasks' counts.
-
-With a smallest count c, N words hold at most N / c frequent phrases of each length, so raising ``min_count``
-with the corpus keeps the trie small. More than ``max_phrases`` of a length are refused with an error; none
-is ever left out.
+k - 1 words are (the Apriori rule), so each pass counts such phrases alone. Bitmaps of a fixed size, with one
+bit for a phrase's hash, tell the tasks which phrases were frequent: they may let a rare phrase through but
+never hold back a frequent one. A last pass counts all that they let through by its words, so counts are exact.
+
+Words, phrases and scores stay in Spark's tables; the driver only holds the bitmaps, whatever the corpus.
+More than ``max_phrases`` frequent phrases of a length are refused with an error; none is ever left out.
 """
 
 from __future__ import annotations
@@ -19,7 +17,10 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 import zstandard
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,8 +32,14 @@ SEPARATORS = b".,;:!?\n\x0b\x0c\r"
 BREAKS = bytes.maketrans(SEPARATORS, b"." * len(SEPARATORS))
 #: The "word" that counts all words of a language.
 ALL_WORDS = b""
-FREE, WORD = -2, -1
 PIECE = 4 << 20
+#: Bits of a phrase's hash by which it is counted, and those that choose its bit in a bitmap.
+KEY_BITS, SLOT_BITS = 40, 26
+#: Bits in one row of Spark's bitmap aggregate.
+BLOCK = 32_768
+#: Odd, so that no bit of a word's hash is lost.
+STEP = np.uint64(0x9E3779B97F4A7C15)
+RESULT = "lang string, phrase string, a bigint, l bigint, r bigint, n bigint, score bigint"
 
 
 def words_and_breaks(texts: list[bytes]) -> list[bytes]:
@@ -67,61 +74,54 @@ def _count_words(batches: Iterator[pa.RecordBatch], held: int = 500_000) -> Iter
     yield from sums()
 
 
-class PhraseTrie:
-    """The frequent phrases as a double-array trie that grows by one level at a time.
+def _hashes(lang: str, words: list[bytes]) -> np.ndarray:
+    seed = xxhash.xxh64_intdigest(lang.encode())
+    return np.fromiter((xxhash.xxh64_intdigest(w, seed) or 1 for w in words), dtype=np.uint64, count=len(words))
+
+
+def _keys(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - KEY_BITS)).astype(np.int64)
+
+
+def _bitmap(keys: DataFrame) -> Broadcast:
+    """A bitmap with the bits of all ``keys`` set, for the tasks."""
+    slots = keys.select(F.shiftright("key", KEY_BITS - SLOT_BITS).alias("slot"))
+    blocks = slots.select(F.expr(f"slot div {BLOCK}").alias("block"), (F.col("slot") % BLOCK).alias("bit")).repartition("block")
+    found = blocks.groupBy("block").agg(F.bitmap_construct_agg("bit").alias("bits")).toArrow()
+    bitmap = np.zeros((2**SLOT_BITS // BLOCK, BLOCK // 8), dtype=np.uint8)
+    for block, bits in zip(found["block"].to_pylist(), found["bits"].to_pylist()):
+        bitmap[block] = np.frombuffer(bits, dtype=np.uint8)
+    return keys.sparkSession.sparkContext.broadcast(bitmap.reshape(-1))
 
-    States 1 to V are the words; 0 is the dead state. ``counts``, ``first`` (the phrase without its last
-    word), ``rest`` (without its first word), ``last`` (its last word) and ``length`` describe each state.
-    """
 
-    FIELDS = {"base": 0, "check": FREE, "counts": 0, "first": 0, "rest": 0, "last": 0, "length": 0}
-
-    def __init__(self, word_counts: np.ndarray):
-        for name, empty in self.FIELDS.items():
-            setattr(self, name, np.full(len(word_counts) + 1, empty, dtype=np.int64 if name == "counts" else np.int32))
-        self.check[0] = WORD
-        self.check[1:], self.length[1:], self.counts[1:] = WORD, 1, word_counts
-        self.last[1:] = np.arange(1, len(word_counts) + 1)
-        self.random = np.random.default_rng(0)
-
-    def _room(self, words: np.ndarray) -> int:
-        """A base whose slots for ``words`` are all free: among the gaps if a few tries find one, else at the end."""
-        end = len(self.check)
-        for base in self.random.integers(0, max(end - int(words[-1]), 1), size=32 if len(words) < 64 else 0).tolist():
-            if base + words[-1] < end and (self.check[base + words] == FREE).all():
-                return base
-        base = end - int(words[0])
-        longer = int(base + words[-1] + 1 - end)
-        for name, empty in self.FIELDS.items():
-            own = getattr(self, name)
-            setattr(self, name, np.concatenate([own, np.full(longer, empty, dtype=own.dtype)]))
-        return base
-
-    def extend(self, first: np.ndarray, rest: np.ndarray, counts: np.ndarray) -> None:
-        """Add phrases one word longer, each given by the states of its first and of its last words."""
-        words = self.last[rest]
-        order = np.lexsort((words, first))
-        first, rest, counts, words = first[order], rest[order], counts[order], words[order]
-        starts = np.flatnonzero(np.diff(first, prepend=-1))
-        ends = np.append(starts[1:], len(first))
-        for at in np.argsort(starts - ends, kind="stable"):  # the states with most continuations first
-            own = slice(starts[at], ends[at])
-            state = first[own.start]
-            self.base[state] = base = self._room(words[own])
-            new = base + words[own]
-            self.check[new], self.first[new], self.rest[new], self.last[new] = state, state, rest[own], words[own]
-            self.counts[new], self.length[new] = counts[own], self.length[state] + 1
-
-
-def _states(ids: np.ndarray, base: np.ndarray, check: np.ndarray, length: int) -> np.ndarray:
-    """The state of the ``length`` words from each position on; 0 where they are no phrase of the trie."""
-    states = ids
-    for level in range(1, length):
-        before = states[:-1]
-        states = base[before] + ids[level:]
-        states *= check[np.minimum(states, len(check) - 1)] == before
-        states[states >= len(check)] = 0
-    return states
+def _set(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether the bit of each hash is set."""
+    slots = (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+    return (bitmap[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def _phrases(hashes: np.ndarray, bitmaps: list[np.ndarray | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For phrases of 2, 3, ... words, where those start that ``bitmaps`` let through, and their hashes. ``hashes``
+    are those of the words, 0 where a phrase must end. Without a bitmap, all phrases pass whose two parts do."""
+    at = np.flatnonzero(hashes)
+    own = hashes[at]
+    for length, bitmap in enumerate(bitmaps, start=2):
+        both = np.flatnonzero(np.diff(at) == 1)
+        at = at[both]
+        own = own[both] * STEP + hashes[at + length - 1]
+        if bitmap is not None:
+            passed = _set(bitmap, own)
+            at, own = at[passed], own[passed]
+        yield at, own
+
+
+def _decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes], np.ndarray, np.ndarray]]:
+    """The language, words, word numbers and word hashes of each encoded piece; number 0 is no word."""
+    for batch in batches:
+        for row in batch.to_pylist():
+            words = row["words"].split(b" ") if row["words"] else []
+            ids = np.frombuffer(zstandard.decompress(row["ids"]), dtype="<i4")
+            yield row["lang"], [b"", *words], ids, np.append(np.uint64(0), _hashes(row["lang"], words))[ids]
 
 
 def _merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -129,58 +129,84 @@ def _merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarra
     return distinct, np.bincount(place, weights=np.concatenate(counts), minlength=len(distinct)).astype(np.int64)
 
 
-def _frequent(counts: DataFrame, keys: list[str], min_count: int, max_phrases: int) -> pa.Table:
-    """The summed counts of at least ``min_count``, on the driver."""
-    found = counts.groupBy(*keys).agg(F.sum("n").alias("n")).where(F.col("n") >= min_count).limit(max_phrases + 1).toArrow()
-    if found.num_rows > max_phrases:
-        raise ValueError(f"over {max_phrases} phrases of one length occur {min_count} times or more: raise min_count")
-    return found
+def _encoded(docs: DataFrame, frequent: Broadcast) -> DataFrame:
+    """The texts as numbers of their frequent words, with these words, by piece."""
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, found in _by_language(batches):
+            words = list(set(found) - {b"."})
+            words = [words[i] for i in np.flatnonzero(_set(frequent.value, _hashes(lang, words)))]
+            numbers = {word: number for number, word in enumerate(words, start=1)}
+            ids = np.fromiter(map(numbers.get, found, repeat(0)), dtype="<i4", count=len(found))
+            yield pa.RecordBatch.from_pylist([{"lang": lang, "words": b" ".join(words), "ids": zstandard.compress(ids.tobytes(), 1)}])
 
+    return docs.mapInArrow(encode, "lang string, words binary, ids binary")
 
-def _longer(encoded: DataFrame, trie: PhraseTrie, length: int, held: int = 2_000_000) -> DataFrame:
-    """Counts of the phrases one word longer than ``length`` both of whose parts are in the trie, by task."""
-    shared = encoded.sparkSession.sparkContext.broadcast((trie.base, trie.check))
 
+def _longer(encoded: DataFrame, bitmaps: list[Broadcast], held: int = 2_000_000) -> DataFrame:
+    """Counts, by task and key, of the phrases one word longer than those of the last bitmap."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        base, check = shared.value
         keys, counts = [], []
-        for batch in batches:
-            for ids in batch.column("ids").to_pylist():
-                states = _states(np.frombuffer(zstandard.decompress(ids), dtype="<i4"), base, check, length).astype(np.int64)
-                both = np.flatnonzero((states[:-1] > 0) & (states[1:] > 0))
-                accepting, state_of = np.unique(states[both] << 32 | states[both + 1], return_inverse=True)
-                keys.append(accepting)
-                counts.append(np.bincount(state_of, minlength=len(accepting)))
-                if sum(map(len, keys)) > held:
-                    merged = _merged(keys, counts)
-                    keys, counts = [merged[0]], [merged[1]]
-                    if len(merged[0]) > held // 2:
-                        yield pa.RecordBatch.from_arrays(list(map(pa.array, merged)), names=["phrase", "n"])
-                        keys, counts = [], []
+        for _, _, _, hashes in _decoded(batches):
+            *_, (_, longest) = _phrases(hashes, [*(b.value for b in bitmaps), None])
+            own, n = np.unique(_keys(longest), return_counts=True)
+            keys.append(own)
+            counts.append(n)
+            if sum(map(len, keys)) > held:
+                merged = _merged(keys, counts)
+                keys, counts = [merged[0]], [merged[1]]
+                if len(merged[0]) > held // 2:
+                    yield pa.RecordBatch.from_arrays(list(map(pa.array, merged)), names=["key", "n"])
+                    keys, counts = [], []
         if keys:
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, _merged(keys, counts))), names=["phrase", "n"])
-
-    return encoded.mapInArrow(count, "phrase bigint, n bigint")
-
-
-def _scores(trie: PhraseTrie, phrases: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The lowest ``floor(1000 * a * n / (l * r))`` over all cuts of each phrase, with its l and r. Python's
-    integers keep the products exact at any size."""
-    exact = trie.counts.astype(object)
-    scaled, length = 1000 * exact[phrases] * totals, trie.length[phrases]
-    score, left, right = np.full(len(phrases), -1, dtype=object), np.zeros(len(phrases), np.int64), np.zeros(len(phrases), np.int64)
-    rest = phrases
-    for cut in range(1, int(length.max(initial=1))):
-        rest = trie.rest[rest]
-        begun = phrases.copy()
-        while (longer := trie.length[begun] > cut).any():
-            begun[longer] = trie.first[begun[longer]]
-        at = np.flatnonzero(length > cut)
-        found = scaled[at] // (exact[begun[at]] * exact[rest[at]])
-        better = (score[at] < 0) | (found < score[at])
-        at, found = at[better.astype(bool)], found[better.astype(bool)]
-        score[at], left[at], right[at] = found, trie.counts[begun[at]], trie.counts[rest[at]]
-    return score, left, right
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, _merged(keys, counts))), names=["key", "n"])
+
+    return encoded.mapInArrow(count, "key bigint, n bigint")
+
+
+def _summed(tables: list[pa.Table]) -> pa.Table:
+    found = pa.concat_tables(tables).group_by(["lang", "phrase", "length"]).aggregate([("n", "sum")])
+    return found.select(["lang", "phrase", "length", "n_sum"]).rename_columns(["lang", "phrase", "length", "n"])
+
+
+def _spelled(encoded: DataFrame, bitmaps: list[Broadcast], held: int = 1_000_000) -> DataFrame:
+    """Counts, by task, of the phrases that all bitmaps let through, told apart by their words."""
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables: list[pa.Table] = []
+        for lang, words, ids, hashes in _decoded(batches):
+            texts, same = pa.array(words, pa.binary()), ids.astype(np.int64)
+            for length, (at, _) in enumerate(_phrases(hashes, [b.value for b in bitmaps]), start=2):
+                _, first, same[at], n = np.unique(same[at] * len(words) + ids[at + length - 1], return_index=True,
+                                                  return_inverse=True, return_counts=True)
+                spelled = [texts.take(pa.array(ids[at[first] + word])) for word in range(length)]
+                tables.append(pa.table({
+                    "lang": pa.repeat(lang, len(n)).cast(pa.string()), "phrase": pc.binary_join_element_wise(*spelled, pa.scalar(b" ", pa.binary())),
+                    "length": pa.repeat(length, len(n)).cast(pa.int32()), "n": pa.array(n, pa.int64())}))
+            if sum(map(len, tables)) > held:
+                tables = [_summed(tables)]
+                if len(tables[0]) > held // 2:
+                    yield from tables.pop().to_batches()
+        if tables:
+            yield from _summed(tables).to_batches()
+
+    return encoded.mapInArrow(spell, "lang string, phrase binary, length int, n bigint")
+
+
+def _frequent(counts: DataFrame, keys: list[str], min_count: int, max_phrases: int) -> DataFrame | None:
+    """The summed counts of at least ``min_count``, written; None if there are none."""
+    found = materialized(counts.groupBy(*keys).agg(F.sum("n").alias("n")).where(F.col("n") >= min_count), "collocations", "frequent")
+    size = found.count()
+    if size > max_phrases:
+        raise ValueError(f"over {max_phrases} phrases of one length occur {min_count} times or more: raise min_count")
+    return found if size else None
+
+
+def lowest_scores(cuts: DataFrame) -> DataFrame:
+    """The lowest ``floor(1000 * a * n / (l * r))`` of each phrase over its cuts, and the earliest such cut's l and r.
+    Decimals keep the products exact beyond 64 bits."""
+    a, n, left, right = (F.col(c).cast("decimal(38,0)") for c in ("a", "n", "l", "r"))
+    scored = cuts.withColumn("over", F.lit(1000) * a * n).withColumn("under", left * right).withColumn("score", F.expr("over div under"))
+    best = scored.groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct("score", "cut", "l", "r")).alias("best"))
+    return best.select("lang", "phrase", "a", "best.l", "best.r", "n", "best.score")
 
 
 def collocations(docs: DataFrame, min_count: int = 100, longest: int = 5, same_share: int = 100,
@@ -195,46 +221,36 @@ def collocations(docs: DataFrame, min_count: int = 100, longest: int = 5, same_s
     ``docs`` needs ``lang`` (null: ``und``) and ``text`` (null: empty); other columns are ignored, and repeated
     rows count each time. Without frequent phrases the result is empty.
     """
-    spark = docs.sparkSession
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
+    nothing = docs.sparkSession.createDataFrame([], RESULT)
     words = _frequent(docs.mapInArrow(_count_words, "lang string, word binary, n bigint"), ["lang", "word"], min_count, max_phrases)
-    rows = sorted(zip(words["n"].to_pylist(), words["lang"].to_pylist(), words["word"].to_pylist()), reverse=True)
-    totals = {lang: n for n, lang, word in rows if word == ALL_WORDS}
-    rows = [row for row in rows if row[2] != ALL_WORDS]  # by count, so that common words have close numbers
-    trie = PhraseTrie(np.array([n for n, _, _ in rows], dtype=np.int64))
-
-    numbers: dict[str, dict[bytes, int]] = defaultdict(dict)
-    for number, (_, lang, word) in enumerate(rows, start=1):
-        numbers[lang][word] = number
-    shared = spark.sparkContext.broadcast(dict(numbers))
+    if words is None or longest < 2:
+        return nothing
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, found in _by_language(batches):
-            ids = np.fromiter(map(shared.value.get(lang, {}).get, found, repeat(0)), dtype="<i4", count=len(found))
-            yield pa.RecordBatch.from_arrays([pa.array([zstandard.compress(ids.tobytes(), 1)], pa.binary())], names=["ids"])
-
-    encoded = materialized(docs.mapInArrow(encode, "ids binary"), "collocations", "encoded") if rows and longest > 1 else None
-    for length in range(1, longest if rows else 1):
-        found = _frequent(_longer(encoded, trie, length), ["phrase"], min_count, max_phrases)
-        if not found.num_rows:
-            break
-        pair = found["phrase"].to_numpy()
-        trie.extend(pair >> 32, pair & 0xFFFFFFFF, found["n"].to_numpy())
-
-    contained = np.zeros(len(trie.check), dtype=bool)
-    longer = np.flatnonzero(trie.length > 2)
-    for part in (trie.first, trie.rest):
-        contained[part[longer[100 * trie.counts[longer] >= same_share * trie.counts[part[longer]]]]] = True
-    phrases = np.flatnonzero((trie.length > 1) & ~contained)
-    texts, begun = [[rows[w - 1][2]] for w in trie.last[phrases]], trie.first[phrases]
-    while begun.any():
-        for at in np.flatnonzero(begun):
-            texts[at].append(rows[trie.last[begun[at]] - 1][2])
-        begun = trie.first[begun]
-    langs = [rows[w - 1][1] for w in trie.last[phrases]]
-    n = np.array([totals[lang] for lang in langs], dtype=object)
-    score, left, right = _scores(trie, phrases, n)
-    table = pa.table({"lang": pa.array(langs, pa.string()), "phrase": pa.array([b" ".join(reversed(t)) for t in texts], pa.binary()),
-                      "a": trie.counts[phrases], "l": left, "r": right, "n": pa.array(n.tolist(), pa.int64()),
-                      "score": pa.array(score.tolist(), pa.int64())})
-    return spark.createDataFrame(table).withColumn("phrase", F.col("phrase").cast("string"))
+    def word_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes = [_hashes(lang, [word]) for lang, word in zip(batch.column("lang").to_pylist(), batch.column("word").to_pylist())]
+            yield pa.RecordBatch.from_arrays([pa.array(_keys(np.concatenate([np.zeros(0, np.uint64), *hashes])))], names=["key"])
+
+    encoded = materialized(_encoded(docs, _bitmap(words.mapInArrow(word_keys, "key bigint"))), "collocations", "encoded")
+    bitmaps: list[Broadcast] = []
+    while len(bitmaps) < longest - 1 and (found := _frequent(_longer(encoded, bitmaps), ["key"], min_count, max_phrases)) is not None:
+        bitmaps.append(_bitmap(found))
+    if not bitmaps:
+        return nothing
+
+    spelled = _spelled(encoded, bitmaps).groupBy("lang", "phrase", "length").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+    phrases = materialized(spelled.withColumn("phrase", F.col("phrase").cast("string")), "collocations", "phrases")
+    single = words.where(F.col("word") != F.lit(ALL_WORDS)).select("lang", F.col("word").cast("string").alias("phrase"), "n")
+    counts = single.union(phrases.select("lang", "phrase", "n"))
+    totals = words.where(F.col("word") == F.lit(ALL_WORDS)).select("lang", "n")  # one row for each language
+    cuts = phrases.withColumnRenamed("n", "a").withColumn("cut", F.explode(F.sequence(F.lit(1), F.col("length") - 1)))
+    cuts = (cuts.withColumn("left", F.expr("substring_index(phrase, ' ', cut)")).withColumn("right", F.expr("substring_index(phrase, ' ', cut - length)"))
+            .join(counts.select("lang", F.col("phrase").alias("left"), F.col("n").alias("l")), ["lang", "left"])
+            .join(counts.select("lang", F.col("phrase").alias("right"), F.col("n").alias("r")), ["lang", "right"])
+            .join(F.broadcast(totals), "lang"))
+    cuts = materialized(cuts, "collocations", "cuts")
+    # A longer phrase is never more frequent than one between, so it is enough to look one word further.
+    parts = [cuts.where((F.col("length") > 2) & (F.col("cut") == cut) & (100 * F.col("a") >= same_share * F.col(n))).select("lang", F.col(part).alias("phrase"))
+             for part, n, cut in (("left", "l", F.col("length") - 1), ("right", "r", F.lit(1)))]
+    return lowest_scores(cuts).join(parts[0].union(parts[1]), ["lang", "phrase"], "left_anti").select("lang", "phrase", "a", "l", "r", "n", "score")
