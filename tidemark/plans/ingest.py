@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tidemark import spec
 from tidemark.operators import ingest, payload_schema
 from tidemark.plans.common import lit_ts
-from tidemark.session import work_dir
+from tidemark.session import materialized, work_dir
 from tidemark.sources.tables import read_table
 
 DECODED_COLUMNS = ["topic", "kafka_partition", "kafka_offset", "reason", "event_id", "entity_id", "event_time",
@@ -76,17 +76,16 @@ def ingest_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def landing_insert_if_absent(spark: SparkSession, tables_dir: str, cutoff="2026-02-16 00:00:00") -> DataFrame:
     """Land all valid feature messages into a feature landing table that already holds the
     events persisted from messages before ``cutoff``; existing ids are left alone. The batch
-    is then written a second time, which must insert nothing."""
-    msgs = ingest.distinct_messages(read_table(spark, tables_dir, "stream_messages"))
-    dec = ingest.decode_messages(msgs).where(F.col("topic") == spec.FEATURES_TOPIC)
+    is then written a second time, which must insert nothing. Payloads are decoded once for all of this."""
+    messages = read_table(spark, tables_dir, "stream_messages").where(F.col("topic") == spec.FEATURES_TOPIC)
+    decoded_once = ingest.decode_messages(ingest.distinct_messages(messages)).where(F.col("reason").isNull())
+    batch = materialized(decoded_once.drop("msg_key", "payload"), "landing_insert_if_absent", "decoded")
     path = f"{work_dir(spark, 'landing_insert_if_absent')}/feature_landing"
-    early = dec.where(F.col("broker_time") < lit_ts(cutoff))
-    target = ingest.insert_if_absent(early.where(F.col("reason").isNull()),
+    target = ingest.insert_if_absent(batch.where(F.col("broker_time") < lit_ts(cutoff)),
                                      spark.createDataFrame([], "event_id string"), ["event_id"],
                                      [F.col("kafka_partition"), F.col("kafka_offset")])
     ingest.landing_rows(target.where("inserted"), spec.FEATURES_TOPIC).write.mode("overwrite").parquet(path)
 
-    batch = dec.where(F.col("reason").isNull())
     marked = ingest.insert_if_absent(batch, spark.read.parquet(path), ["event_id"],
                                      [F.col("kafka_partition"), F.col("kafka_offset")])
     report_path = f"{path}_report"
