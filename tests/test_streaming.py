@@ -175,3 +175,23 @@ def test_a_table_of_many_small_files_takes_few_batches(spark, tmp_path):
         stream = table_file_stream(spark, str(tmp_path), "log", MESSAGE_SCHEMA, **limit)
         run_to_end(stream.writeStream.foreachBatch(lambda batch, _: sizes[name].append(batch.count())), f"{tmp_path}/{name}")
     assert sizes["whole"] == [60] and len(sizes["bounded"]) == 12 and sum(sizes["bounded"]) == 60
+
+
+def test_a_stopped_stream_starts_no_further_batch(spark, tmp_path):
+    messages(spark, [(0, i, f"e{i}") for i in range(30)]).repartition(3).write.parquet(f"{tmp_path}/log")
+    sizes = []
+    for batches in (2, 3):  # there is only one left for the second run
+        run_to_end(message_stream(spark, path=f"{tmp_path}/log").writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count())),
+                   f"{tmp_path}/checkpoint", stop_after_batches=batches)
+        assert len(sizes) == min(3, batches)
+    assert sum(sizes) == 30
+
+
+def test_small_batches_take_few_tasks(spark, log_segments, tmp_path):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        si.start_ingest(message_stream(spark, path=log_segments), f"{tmp_path}/state", f"{tmp_path}/checkpoint", stop_after_batches=1)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len(list((tmp_path / "state" / "batch" / "decoded").glob("part-*"))) < 8

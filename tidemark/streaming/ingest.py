@@ -48,6 +48,14 @@ def log_state(lake: Lake) -> StateTable:
     return StateTable(lake, "ingest_log", LOG_SCHEMA, offsets_of("kafka_offset"))
 
 
+def held(lake: Lake, rows: DataFrame, name: str) -> DataFrame:
+    """Rows of a micro-batch that several steps read, as a table that the next batch replaces. A cached table would keep
+    ``spark.sql.shuffle.partitions`` parts, so every step over a few messages would take as many tasks."""
+    path = lake.path("batch", name)
+    rows.write.mode("overwrite").parquet(path)
+    return lake.spark.read.schema(rows.schema).parquet(path)
+
+
 def land(lake: Lake, decoded: DataFrame, topic: str, arrival: str | None = None) -> None:
     """Land the valid messages of ``topic`` that are the lowest of their event id so far."""
     stored = landing_state(lake, topic)
@@ -56,16 +64,13 @@ def land(lake: Lake, decoded: DataFrame, topic: str, arrival: str | None = None)
     before = stored.beside(valid).groupBy("event_id").agg(lowest.alias("before"))
     first = (valid.groupBy("event_id").agg(lowest.alias("first")).join(before, "event_id", "left")
              .where(F.col("before").isNull() | (F.col("first") < F.col("before"))))
-    first = first.persist()
-    try:
-        replaced = first.where(F.col("before").isNotNull()).select(F.lit(topic).alias("topic"), "before.*")
-        if not replaced.isEmpty():
-            lake.append(replaced, "replaced")
-        winners = first.select("event_id", "first.*")
-        stored.append(io.landing_rows(valid.join(winners, ["event_id", *POSITION], "left_semi"), topic,
-                                      None if arrival is None else F.col(arrival)))
-    finally:
-        first.unpersist()
+    first = held(lake, first, "first")
+    replaced = first.where(F.col("before").isNotNull()).select(F.lit(topic).alias("topic"), "before.*")
+    if not replaced.isEmpty():
+        lake.append(replaced, "replaced")
+    winners = first.select("event_id", "first.*")
+    stored.append(io.landing_rows(valid.join(winners, ["event_id", *POSITION], "left_semi"), topic,
+                                  None if arrival is None else F.col(arrival)))
 
 
 class IngestBatch:
@@ -79,16 +84,15 @@ class IngestBatch:
         lake = Lake(batch.sparkSession, self.state_root)
         log, dead = log_state(lake), dead_letter_state(lake)
         seen = log.beside(batch).select(*io.MESSAGE_KEY)
-        decoded = io.decode_messages(io.distinct_messages(batch).join(seen, io.MESSAGE_KEY, "left_anti")).persist()
-        try:
-            letters = io.dead_letter_envelopes(decoded)
-            dead.append(letters.join(dead.beside(letters).select(*DLQ_KEY), DLQ_KEY, "left_anti"))
-            for topic in LANDING:
-                land(lake, decoded, topic, self.arrival)
-            log.append(decoded.select(*io.MESSAGE_KEY, "event_id", "reason", "broker_time",
-                                      F.lit(batch_id).cast("bigint").alias("batch_id")))
-        finally:
-            decoded.unpersist()
+        decoded = io.decode_messages(io.distinct_messages(batch).join(seen, io.MESSAGE_KEY, "left_anti"))
+        needed = F.when(F.col("reason").isNotNull(), F.col("payload"))  # only dead letters keep their payload
+        decoded = held(lake, decoded.withColumn("payload", needed), "decoded")
+        letters = io.dead_letter_envelopes(decoded)
+        dead.append(letters.join(dead.beside(letters).select(*DLQ_KEY), DLQ_KEY, "left_anti"))
+        for topic in LANDING:
+            land(lake, decoded, topic, self.arrival)
+        log.append(decoded.select(*io.MESSAGE_KEY, "event_id", "reason", "broker_time",
+                                  F.lit(batch_id).cast("bigint").alias("batch_id")))
 
 
 def start_ingest(stream: DataFrame, state_root: str, checkpoint: str, stop_after_batches: int | None = None,
