@@ -2,6 +2,7 @@
 
 import datetime as dt
 import tempfile
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -90,6 +91,18 @@ def test_retry_after_each_write_equals_a_clean_run(spark, small_tables):
     assert df.count() > 0
 
 
+def test_retries_run_side_by_side(spark, small_tables, monkeypatch):
+    both, run = threading.Barrier(2, timeout=60), curation.curation_run
+
+    def meet(*args, fail_after=None, **options):
+        if fail_after:
+            both.wait()
+        return run(*args, fail_after=fail_after, **options)
+
+    monkeypatch.setattr(curation, "curation_run", meet)
+    assert curation.curation_retry_after_failure(spark, small_tables, steps=("bronze", "report")).count() > 0
+
+
 def test_backlog_equals_one_shot(spark, small_tables):
     backlog = curation.curation_backlog(spark, small_tables)
     got = sorted(tuple(r) for r in backlog.select("entity_id", "feature_event_id", "label_event_id", "target").collect())

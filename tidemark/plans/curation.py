@@ -12,6 +12,7 @@ again with the same run id and bounds.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from itertools import groupby
 
@@ -30,6 +31,8 @@ DEFAULT_NOW = quality.DEFAULT_NOW
 DAG_ID = "collider_curation"
 WRITE_STEPS = ("bronze", "silver", "report", "curated_features", "curated_labels", "gold", "snapshot",
                "watermarks", "ledger")
+#: Retries tested side by side: much of a run's time goes into small jobs that leave most cores idle.
+RETRIES_AT_ONCE = 3
 #: What a run writes besides its control tables, its report and the snapshot.
 DATA_TABLES = ("bronze/features", "bronze/labels", "rejected/features", "rejected/labels", "silver/features", "silver/labels",
                "curated/features", "curated/labels", "curated/training_records", "gold/training")
@@ -342,7 +345,8 @@ def curation_retry_after_failure(spark: SparkSession, tables_dir: str, run_id: s
     curation_run(spark, fl, ll, clean_root, run_id, hi, now, stored_watermarks=wm)
     curation_run(spark, fl, ll, clean_root, run_id, hi, now)
     clean = outcome(clean_root)
-    for step in steps:
+
+    def retry(step: str) -> None:
         root = work_dir(spark, f"curation_retry_{step}")
         try:
             curation_run(spark, fl, ll, root, run_id, hi, now, stored_watermarks=wm, fail_after=step)
@@ -352,5 +356,8 @@ def curation_retry_after_failure(spark: SparkSession, tables_dir: str, run_id: s
         got = outcome(root)
         if got != clean or not same_rows(root, clean_root):
             raise AssertionError(f"retry after the {step} write differs from a clean run")
+
+    with ThreadPoolExecutor(RETRIES_AT_ONCE) as pool:
+        list(pool.map(retry, steps))
     return run_records(clean_root, spark, run_id).select(
         "entity_id", "feature_event_id", "label_event_id", "target", "source_run_id")
